@@ -61,3 +61,9 @@ def dot(a: Column | str, b: Column | str) -> Column:
 def cosine(a: Column | str, b: Column | str) -> Column:
     """dot(a, b) / (|a| |b|) in double; null when either vector has zero length."""
     return F.try_divide(dot(a, b), norm(a) * norm(b))
+
+
+def is_valid_vector_any_length(c: Column | str) -> Column:
+    """Non-null, non-empty, only finite values, not all zero."""
+    v = _col(c)
+    return v.isNotNull() & (F.size(v) > 0) & ~has_non_finite(v) & ~is_zero_vector(v)
