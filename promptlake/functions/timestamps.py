@@ -42,3 +42,8 @@ def parse_iso_utc(c: Column | str) -> Column:
     )
     # make_timestamp turns second 60 into the next minute; ISO does not allow it.
     return F.when(is_iso_utc_form(s) & (part(6).cast("int") < 60), ts)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promptlake.operators import profile as pf
 from promptlake.operators import validation as vd
-from promptlake.operators.inputs import config_length_stats
+from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
@@ -135,9 +135,9 @@ def build_embedding_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(table, fresh_dir(spark, "embedding_inputs"))
 
 
-def config_length_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def config_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the two input configurations."""
-    return config_length_stats(inputs(spark, tables_dir))
+    return ip.config_length_stats(inputs(spark, tables_dir))
 
 
 def metadata_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
