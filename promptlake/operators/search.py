@@ -1,15 +1,20 @@
 """Exact cosine top-k search of a vector collection, with optional metadata filters.
 
 Scoring is a dense matrix product, so it runs in NumPy over Arrow batches
-(``mapInPandas``) instead of as per-pair SQL expressions.  The plan is:
+(``mapInPandas``) instead of as per-pair SQL expressions.  A collection
+small enough to broadcast (size checked, ``RECORD_BROADCAST_ROWS``) is
+shipped to every task and the queries stay distributed, each ranked
+completely where it lies.  Beyond that size the plan is:
 
 1. The queries, a bounded set whose size is checked, are broadcast in blocks
    of at most ``QUERY_BLOCK_ROWS``; more queries make more blocks, each one
    more pass over the collection, never a larger broadcast.
-2. Every task scores its records against the block and keeps, per query,
-   only its own best k rows: rounded score descending, then id ascending.
-   Ties at the cut are resolved exactly, so the per-task lists are the true
-   per-task top k.
+2. Every task scores the records of its partition against the block, a
+   chunk of queries at a time, and keeps per query only its own best k rows:
+   rounded score descending, then id ascending.  Ties at the cut are
+   resolved exactly, so the per-task lists are the true per-task top k.  A
+   task holds its partition's records (bounded by the input split size) and
+   one chunk of scores (at most ``SCORE_CELLS``).
 3. One shuffle by query merges the per-task lists (k rows per task and
    query) into the final ranking.
 
@@ -28,6 +33,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +41,13 @@ from promptlake.functions import text as tx
 from promptlake.functions import vectors as vx
 from promptlake.operators.frames import ranked_top_per_group
 
-# Queries broadcast with one pass over the collection (about 1.5 MB per 1,000
-# queries of 384 dimensions).
-QUERY_BLOCK_ROWS = 20_000
+# Queries broadcast with one pass over the collection: about 60 MB of float32
+# vectors at 384 dimensions.  More queries make more passes, never a larger broadcast.
+QUERY_BLOCK_ROWS = 40_000
+# A collection of at most this many vectors (about 77 MB as float32 at 384
+# dimensions) is broadcast instead, and the queries stay distributed: every
+# query is then ranked completely in one task and no merge shuffle is needed.
+RECORD_BROADCAST_ROWS = 50_000
 # Queries scored together against one batch of records inside a task.
 SCORE_CHUNK = 512
 SCORE_DECIMALS = 6
@@ -61,70 +71,138 @@ def round_half_up(x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _best_per_query(q: np.ndarray, ids: np.ndarray, score: np.ndarray, k: np.ndarray):
-    """Keep, per query index, its k[q] best rows by score descending then id ascending."""
+def _best_per_query(q: np.ndarray, tie: np.ndarray, score: np.ndarray, k: np.ndarray):
+    """Rows to keep and their 1-based ranks: per query index, its k[q] best by score desc, then tie asc."""
     if len(q) == 0:
-        return q, ids, score
-    order = np.lexsort((ids, -score, q))
-    q, ids, score = q[order], ids[order], score[order]
-    starts = np.r_[0, np.flatnonzero(q[1:] != q[:-1]) + 1]
-    group_start = np.repeat(starts, np.diff(np.r_[starts, len(q)]))
-    rank = np.arange(len(q)) - group_start
-    keep = rank < k[q]
-    return q[keep], ids[keep], score[keep]
-
-
-def _prepare_block(pdf: pd.DataFrame, group_col: str, key_col: str, with_filters: bool, with_cells: bool) -> dict:
-    """Per group: query keys, float64 matrix, norms, k and optional filters, for broadcasting."""
-    block = {}
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    order = np.lexsort((tie, -score, q))
+    qs = q[order]
+    starts = np.r_[0, np.flatnonzero(qs[1:] != qs[:-1]) + 1]
+    group_start = np.repeat(starts, np.diff(np.r_[starts, len(qs)]))
+    rank = np.arange(len(qs)) - group_start
+    keep = rank < k[qs]
+    return order[keep], rank[keep] + 1
+
+
+def _query_block(pdf: pd.DataFrame, vectors: np.ndarray, key_col: str, with_filters: bool, with_cells: bool) -> dict:
+    """Queries of one group: keys, float32 matrix, norms, k, and filter or cell data.
+
+    With filters, queries are sorted by filter signature so that the queries
+    sharing one occupy a contiguous range.
+    """
+    if with_filters:
+        pdf = pdf.assign(_c=pdf["filter_category"].fillna("\0"), _t=pdf["filter_tag"].fillna("\0"))
+        order = np.lexsort((pdf["_t"].to_numpy(dtype=str), pdf["_c"].to_numpy(dtype=str)))
+        pdf, vectors = pdf.iloc[order], vectors[order]
+    entry = {
+        "keys": pdf[key_col].to_numpy(),
+        "mat": vectors,
+        "norm": np.linalg.norm(vectors.astype(np.float64), axis=1),
+        "k": pdf["k"].to_numpy(dtype=np.int64),
+    }
+    if with_filters:
+        fcat = pdf["filter_category"].to_numpy(dtype=object)
+        ftag = pdf["filter_tag"].to_numpy(dtype=object)
+        groups = []
+        j = 0
+        while j < len(pdf):
+            sig = (fcat[j], ftag[j])
+            e = j + 1
+            while e < len(pdf) and (fcat[e], ftag[e]) == sig:
+                e += 1
+            if sig != (None, None):
+                groups.append((sig[0], sig[1], j, e))
+            j = e
+        entry["filter_groups"] = groups
+        entry["filter_starts"] = np.asarray([grp[2] for grp in groups], dtype=np.int64)
+    if with_cells:
+        entry["cells"] = [np.asarray(c, dtype=np.int64) for c in pdf["probe_cells"]]
+    return entry
+
+
+def _arrow_vectors(tbl) -> tuple[pd.DataFrame, np.ndarray]:
+    """The non-vector columns as pandas and the embedding column as one float32 matrix.
+
+    float32 values widen to float64 exactly, so shipping float32 loses nothing.
+    """
+    emb = tbl.column("embedding").combine_chunks()
+    lengths = pc.list_value_length(emb).to_numpy(zero_copy_only=False)
+    if len(lengths) and (lengths != lengths[0]).any():
+        raise ValueError("vectors of one search must all have the same length")
+    dim = int(lengths[0]) if len(lengths) else 0
+    flat = pc.list_flatten(emb).to_numpy(zero_copy_only=False).astype(np.float32)
+    return tbl.drop_columns(["embedding"]).to_pandas(), flat.reshape(len(lengths), dim)
+
+
+def _prepare_block(tbl, group_col: str, key_col: str, with_filters: bool, with_cells: bool) -> dict:
+    """Per group, the query block to broadcast."""
+    pdf, vectors = _arrow_vectors(tbl)
+    return {g: _query_block(sub, vectors[sub.index.to_numpy()], key_col, with_filters, with_cells)
+            for g, sub in pdf.groupby(group_col, sort=False)}
+
+
+def _prepare_records(tbl, group_col: str) -> dict:
+    """Per group, the records to broadcast: their other columns, float32 vectors and norms."""
+    pdf, vectors = _arrow_vectors(tbl)
+    out = {}
     for g, sub in pdf.groupby(group_col, sort=False):
-        mat = np.vstack([np.asarray(v, dtype=np.float64) for v in sub["embedding"]])
-        entry = {
-            "keys": sub[key_col].to_numpy(),
-            "mat": mat,
-            "norm": np.linalg.norm(mat, axis=1),
-            "k": sub["k"].to_numpy(dtype=np.int64),
-        }
-        if with_filters:
-            entry["fcat"] = sub["filter_category"].to_numpy(dtype=object)
-            entry["ftag"] = sub["filter_tag"].to_numpy(dtype=object)
-        if with_cells:
-            entry["cells"] = [np.asarray(c, dtype=np.int64) for c in sub["probe_cells"]]
-        block[g] = entry
-    return block
-
-
-def _allowed(sub: pd.DataFrame, qb: dict, j0: int, j1: int, with_filters: bool, with_cells: bool) -> np.ndarray | None:
-    """(records x queries) mask of records each query may return, or None when all may."""
-    if not (with_filters or with_cells):
+        mat = vectors[sub.index.to_numpy()]
+        norms = np.linalg.norm(mat.astype(np.float64), axis=1)
+        live = norms > 0
+        out[g] = {"sub": sub[live].reset_index(drop=True), "mat": mat[live], "norm": norms[live]}
+    return out
+
+
+def _filter_index(sub: pd.DataFrame) -> dict:
+    """Per record set: categories as an array and an inverted index from tag to record positions."""
+    tags: dict[str, list[int]] = {}
+    for r, lst in enumerate(sub["tags_norm"].tolist()):
+        if lst is None:
+            continue
+        for t in lst:
+            if t is not None:
+                tags.setdefault(t, []).append(r)
+    return {"cats": sub["category_norm"].to_numpy(dtype=object), "tags": tags, "n": len(sub),
+            "cat_masks": {}, "tag_masks": {}}
+
+
+def _allowed(sub: pd.DataFrame, qb: dict, j0: int, j1: int, fidx: dict | None, with_cells: bool) -> np.ndarray | None:
+    """(records x queries) mask of records each query may return, or None when all may.
+
+    Queries sharing a filter signature share one record mask; masks per
+    category and per tag are built once per record set.
+    """
+    if fidx is None and not with_cells:
         return None
     nb = len(sub)
     mask = np.ones((nb, j1 - j0), dtype=bool)
-    if with_filters:
-        cats = sub["category_norm"].to_numpy(dtype=object)
-        tag_rows: dict[str, set[int]] = {}
-        need_tags = {t for t in qb["ftag"][j0:j1] if t is not None}
-        if need_tags:
-            for r, tags in enumerate(sub["tags_norm"]):
-                if tags is None:
-                    continue
-                for t in tags:
-                    if t in need_tags:
-                        tag_rows.setdefault(t, set()).add(r)
-        cat_cache: dict[str, np.ndarray] = {}
-        tag_cache: dict[str, np.ndarray] = {}
-        for j in range(j0, j1):
-            c, t = qb["fcat"][j], qb["ftag"][j]
+    if fidx is not None:
+        def cat_mask(c: str) -> np.ndarray:
+            if c not in fidx["cat_masks"]:
+                fidx["cat_masks"][c] = fidx["cats"] == c
+            return fidx["cat_masks"][c]
+
+        def tag_mask(t: str) -> np.ndarray:
+            if t not in fidx["tag_masks"]:
+                m = np.zeros(nb, dtype=bool)
+                m[fidx["tags"].get(t, [])] = True
+                fidx["tag_masks"][t] = m
+            return fidx["tag_masks"][t]
+
+        groups = qb["filter_groups"]
+        first = max(0, int(np.searchsorted(qb["filter_starts"], j0, side="right")) - 1)
+        for c, t, a, b in groups[first:]:
+            if a >= j1:
+                break
+            lo, hi = max(a, j0), min(b, j1)
+            if lo >= hi:
+                continue
+            m = np.ones(nb, dtype=bool)
             if c is not None:
-                if c not in cat_cache:
-                    cat_cache[c] = cats == c
-                mask[:, j - j0] &= cat_cache[c]
+                m &= cat_mask(c)
             if t is not None:
-                if t not in tag_cache:
-                    m = np.zeros(nb, dtype=bool)
-                    m[list(tag_rows.get(t, ()))] = True
-                    tag_cache[t] = m
-                mask[:, j - j0] &= tag_cache[t]
+                m &= tag_mask(t)
+            mask[:, lo - j0:hi - j0] &= m[:, None]
     if with_cells:
         rec_cells = sub["cell"].to_numpy(dtype=np.int64)
         for j in range(j0, j1):
@@ -132,60 +210,89 @@ def _allowed(sub: pd.DataFrame, qb: dict, j0: int, j1: int, with_filters: bool,
     return mask
 
 
+# Scores held in memory at once by one task: records x queries of a chunk.
+SCORE_CELLS = 4_000_000
+
+
+def _score_group(sub: pd.DataFrame, qb: dict, with_filters: bool, with_cells: bool,
+                 mat: np.ndarray | None = None, rnorm: np.ndarray | None = None):
+    """Exact per-query top k of one set of records: (records, [(query index, record index, score, rank)])."""
+    if mat is None:
+        mat = np.vstack([np.asarray(v, dtype=np.float64) for v in sub["embedding"]])
+        rnorm = np.linalg.norm(mat, axis=1)
+        live = rnorm > 0
+        if not live.all():
+            sub, mat, rnorm = sub[live], mat[live], rnorm[live]
+    nb = len(sub)
+    if nb == 0:
+        return sub, []
+    ids = np.asarray(sub["id"].tolist(), dtype=str)
+    id_rank = np.empty(nb, dtype=np.int64)
+    id_rank[np.argsort(ids, kind="stable")] = np.arange(nb)
+    nq = len(qb["keys"])
+    fidx = _filter_index(sub) if with_filters else None
+    chunk = int(max(1, min(SCORE_CHUNK, SCORE_CELLS // nb)))
+    found = []
+    for j0 in range(0, nq, chunk):
+        j1 = min(nq, j0 + chunk)
+        qn = qb["norm"][j0:j1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            raw = (mat @ qb["mat"][j0:j1].astype(np.float64).T) / (rnorm[:, None] * qn[None, :])
+        s = round_half_up(raw)
+        s[:, qn == 0] = -np.inf
+        mask = _allowed(sub, qb, j0, j1, fidx, with_cells)
+        if mask is not None:
+            s[~mask] = -np.inf
+        kk = int(min(qb["k"][j0:j1].max(), nb))
+        if kk <= 0:
+            continue
+        thr = -np.partition(-s, kk - 1, axis=0)[kk - 1]
+        r, c = np.nonzero((s >= thr[None, :]) & np.isfinite(s))
+        sc = s[r, c]
+        keep, rank = _best_per_query(c, id_rank[r], sc, qb["k"][j0:j1])
+        found.append((c[keep] + j0, r[keep], sc[keep], rank))
+    return sub, found
+
+
 def _score_kernel(bc, group_col: str, key_col: str, with_filters: bool, with_cells: bool):
+    """Records distributed, a query block broadcast: per-task top k of every query."""
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks = bc.value
-        best: dict = {}
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for g, sub in pdf.groupby(group_col, sort=False):
+            qb = blocks.get(g)
+            if qb is None:
+                continue
+            sub, found = _score_group(sub, qb, with_filters, with_cells)
+            ids = sub["id"].to_numpy(dtype=object) if len(sub) else None
+            for q, r, sc, _ in found:
+                yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "k": qb["k"][q].astype(np.int64),
+                                    "id": ids[r], "score": sc.astype(np.float64)})
+
+    return kernel
+
+
+def _query_kernel(bc, group_col: str, key_col: str, with_filters: bool, with_cells: bool):
+    """Queries distributed, the records broadcast: the final top k of every query."""
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        recs = bc.value
+        wide = {g: r["mat"].astype(np.float64) for g, r in recs.items()}
         for pdf in batches:
-            for g, sub in pdf.groupby(group_col, sort=False):
-                qb = blocks.get(g)
-                if qb is None or len(sub) == 0:
-                    continue
-                mat = np.vstack([np.asarray(v, dtype=np.float64) for v in sub["embedding"]])
-                rnorm = np.linalg.norm(mat, axis=1)
-                live = rnorm > 0
-                if not live.all():
-                    sub, mat, rnorm = sub[live], mat[live], rnorm[live]
-                if len(sub) == 0:
-                    continue
-                ids = np.asarray(sub["id"].tolist(), dtype=str)
-                cand_q, cand_id, cand_s = [], [], []
-                nq = len(qb["keys"])
-                for j0 in range(0, nq, SCORE_CHUNK):
-                    j1 = min(nq, j0 + SCORE_CHUNK)
-                    qn = qb["norm"][j0:j1]
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        raw = (mat @ qb["mat"][j0:j1].T) / (rnorm[:, None] * qn[None, :])
-                    s = round_half_up(raw)
-                    s[:, qn == 0] = -np.inf
-                    mask = _allowed(sub, qb, j0, j1, with_filters, with_cells)
-                    if mask is not None:
-                        s[~mask] = -np.inf
-                    kk = int(min(qb["k"][j0:j1].max(), len(sub)))
-                    if kk <= 0:
-                        continue
-                    thr = -np.partition(-s, kk - 1, axis=0)[kk - 1]
-                    hit = (s >= thr[None, :]) & np.isfinite(s)
-                    r, c = np.nonzero(hit)
-                    cand_q.append(c + j0)
-                    cand_id.append(ids[r])
-                    cand_s.append(s[r, c])
-                if not cand_q:
+            for g, qsub in pdf.groupby(group_col, sort=False):
+                rb = recs.get(g)
+                if rb is None or len(rb["sub"]) == 0:
                     continue
-                prev = best.get(g)
-                q = np.concatenate(([prev[0]] if prev else []) + cand_q)
-                i = np.concatenate(([prev[1]] if prev else []) + cand_id)
-                sc = np.concatenate(([prev[2]] if prev else []) + cand_s)
-                best[g] = _best_per_query(q, i, sc, qb["k"])
-        for g, (q, i, sc) in best.items():
-            qb = blocks[g]
-            yield pd.DataFrame({
-                group_col: g,
-                key_col: qb["keys"][q],
-                "k": qb["k"][q].astype(np.int64),
-                "id": i.astype(object),
-                "score": sc.astype(np.float64),
-            })
+                qsub = qsub.reset_index(drop=True)
+                vectors = np.vstack([np.asarray(v, dtype=np.float32) for v in qsub["embedding"]])
+                qb = _query_block(qsub, vectors, key_col, with_filters, with_cells)
+                sub, found = _score_group(rb["sub"], qb, with_filters, with_cells, wide[g], rb["norm"])
+                ids = sub["id"].to_numpy(dtype=object)
+                for q, r, sc, rank in found:
+                    yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "rank": rank.astype(np.int64),
+                                        "id": ids[r], "score": sc.astype(np.float64)})
 
     return kernel
 
@@ -199,6 +306,7 @@ def search_top_k(
     with_filters: bool = False,
     with_cells: bool = False,
     block_rows: int = QUERY_BLOCK_ROWS,
+    record_broadcast_rows: int = RECORD_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per query, its best k records of the same group by rounded cosine; ties by id.
 
@@ -221,21 +329,29 @@ def search_top_k(
     if with_cells:
         rcols += ["cell"]
     live_queries = queries.select(*qcols).where(vx.is_valid_vector_any_length("embedding") & (F.col("k") > 0))
-    n = live_queries.count()
-    n_blocks = max(1, -(-n // block_rows))
-    out_schema = f"{group_col} string, {key_col} {key_type}, k bigint, id string, score double"
     recs = records.select(*rcols)
+    result_schema = f"{group_col} string, {key_col} {key_type}, rank bigint, id string, score double"
+    small = recs.limit(record_broadcast_rows + 1).toArrow()
+    if small.num_rows <= record_broadcast_rows:
+        bc = spark.sparkContext.broadcast(_prepare_records(small, group_col))
+        return live_queries.mapInPandas(_query_kernel(bc, group_col, key_col, with_filters, with_cells),
+                                        result_schema)
+    out_schema = f"{group_col} string, {key_col} {key_type}, k bigint, id string, score double"
+    first = live_queries.limit(block_rows + 1).toArrow()
+    if first.num_rows <= block_rows:
+        blocks = [first]
+    else:
+        n_blocks = -(-live_queries.count() // block_rows)
+        blocks = (live_queries.where(F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_blocks)) == b).toArrow()
+                  for b in range(n_blocks))
     parts = []
-    for b in range(n_blocks):
-        block_df = live_queries if n_blocks == 1 else live_queries.where(
-            F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_blocks)) == b)
-        pdf = block_df.toPandas()
-        if len(pdf) == 0:
+    for tbl in blocks:
+        if tbl.num_rows == 0:
             continue
-        bc = spark.sparkContext.broadcast(_prepare_block(pdf, group_col, key_col, with_filters, with_cells))
+        bc = spark.sparkContext.broadcast(_prepare_block(tbl, group_col, key_col, with_filters, with_cells))
         parts.append(recs.mapInPandas(_score_kernel(bc, group_col, key_col, with_filters, with_cells), out_schema))
     if not parts:
-        return spark.createDataFrame([], f"{group_col} string, {key_col} {key_type}, rank bigint, id string, score double")
+        return spark.createDataFrame([], result_schema)
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
