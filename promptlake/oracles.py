@@ -1,7 +1,34 @@
 """Reference SQL, run by DuckDB over the same tables, for the queries whose result SQL can state.
 
-Each constant lives beside its query's code; this module only gathers them
-by query name.
+Each constant lives beside its job's code; this module only gathers them by
+query name.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from promptlake.plans import corpus
+
+ORACLE_SQL: dict[str, str] = {
+    "table_overview": corpus.TABLE_OVERVIEW_SQL,
+    "null_counts": corpus.NULL_COUNTS_SQL,
+    "value_counts": corpus.VALUE_COUNTS_SQL,
+    "top_values": corpus.TOP_VALUES_SQL,
+    "text_length_stats": corpus.TEXT_LENGTH_STATS_SQL,
+    "list_length_stats": corpus.LIST_LENGTH_STATS_SQL,
+    "prompt_text_features": corpus.PROMPT_TEXT_FEATURES_SQL,
+    "flag_rates": corpus.FLAG_RATES_SQL,
+    "top_placeholders": corpus.TOP_PLACEHOLDERS_SQL,
+    "top_tags": corpus.TOP_TAGS_SQL,
+    "head_rows": corpus.HEAD_ROWS_SQL,
+    "shortest_texts": corpus.SHORTEST_TEXTS_SQL,
+    "longest_texts": corpus.LONGEST_TEXTS_SQL,
+    "filter_templated": corpus.FILTER_TEMPLATED_SQL,
+    "rows_at_positions": corpus.ROWS_AT_POSITIONS_SQL,
+    "latest_prompt_revisions": corpus.LATEST_PROMPT_REVISIONS_SQL,
+    "extract_placeholders": corpus.EXTRACT_PLACEHOLDERS_SQL,
+    "placeholder_consistency": corpus.PLACEHOLDER_CONSISTENCY_SQL,
+    "parse_created_at": corpus.PARSE_CREATED_AT_SQL,
+    "validate_corpus": corpus.VALIDATE_CORPUS_SQL,
+    "quarantine_invalid_prompts": corpus.QUARANTINE_INVALID_PROMPTS_SQL,
+    "build_embedding_inputs": corpus.BUILD_EMBEDDING_INPUTS_SQL,
+    "config_length_stats": corpus.CONFIG_LENGTH_STATS_SQL,
+    "metadata_csv_round_trip": corpus.METADATA_CSV_ROUND_TRIP_SQL,
+}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promptlake.operators import profile as pf
 from promptlake.operators import validation as vd
+from promptlake.plans import sql_parts as sp
 from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.plans.tables import inputs, latest_prompts, prompts
@@ -204,3 +205,235 @@ def profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     for s in sections[1:]:
         report = report.unionByName(s)
     return report
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) restating each job's result.
+
+TABLE_OVERVIEW_SQL = """
+SELECT ordinal_position::BIGINT AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'BOOLEAN' THEN 'boolean'
+                      WHEN 'VARCHAR[]' THEN 'array<string>' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM prompts)::BIGINT AS n_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'prompts')::BIGINT AS n_columns
+FROM information_schema.columns WHERE table_name = 'prompts'
+"""
+
+NULL_COUNTS_SQL = """
+WITH m AS (
+  UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) - count({c}) AS {c}" for c in PROMPT_COLUMNS) + """ FROM prompts)
+  ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT row_number() OVER (ORDER BY missing DESC, column_name)::BIGINT AS order_no, column_name,
+       missing::BIGINT AS missing
+FROM m
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT 'language' AS column_name, language AS value, count(*)::BIGINT AS count FROM prompts
+WHERE language IS NOT NULL GROUP BY language
+UNION ALL
+SELECT 'difficulty', difficulty, count(*) FROM prompts WHERE difficulty IS NOT NULL GROUP BY difficulty
+UNION ALL
+SELECT 'has_placeholders', CASE WHEN has_placeholders THEN 'true' ELSE 'false' END, count(*) FROM prompts
+WHERE has_placeholders IS NOT NULL GROUP BY has_placeholders
+"""
+
+TOP_VALUES_SQL = """
+WITH c AS (
+  SELECT 'category' AS column_name, category AS value, count(*) AS count FROM prompts
+  WHERE category IS NOT NULL GROUP BY category
+  UNION ALL
+  SELECT 'subcategory', subcategory, count(*) FROM prompts WHERE subcategory IS NOT NULL GROUP BY subcategory),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM c)
+SELECT column_name, rank::BIGINT AS rank, value, count::BIGINT AS count FROM r WHERE rank <= 20
+"""
+
+
+def _summary_sql(measures: dict, percentiles: list) -> str:
+    parts = []
+    for name, expr in measures.items():
+        pct = ", ".join(f"quantile_cont(v, {p})::DOUBLE AS p{round(p * 100)}" for p in percentiles)
+        parts.append(
+            f"SELECT '{name}' AS measure, count(v)::BIGINT AS count, avg(v)::DOUBLE AS mean, "
+            f"stddev_samp(v)::DOUBLE AS std, min(v)::BIGINT AS min, max(v)::BIGINT AS max, {pct} "
+            f"FROM (SELECT ({expr})::BIGINT AS v FROM prompts)")
+    return "\nUNION ALL\n".join(parts)
+
+
+TEXT_LENGTH_STATS_SQL = _summary_sql({
+    "title_len_chars": "length(coalesce(title, ''))",
+    "content_len_chars": "length(coalesce(content, ''))",
+    "title_len_words": sp.words("title"),
+    "content_len_words": sp.words("content"),
+}, pf.LENGTH_PERCENTILES)
+
+LIST_LENGTH_STATS_SQL = _summary_sql({
+    "n_placeholders": "coalesce(len(placeholders), 0)",
+    "n_tags": "coalesce(len(tags), 0)",
+}, pf.LIST_PERCENTILES)
+
+_LETTERS = "len(regexp_extract_all(coalesce(title, ''), '\\pL'))"
+_UPPER = "len(regexp_extract_all(coalesce(title, ''), '\\p{Lu}'))"
+_INFORMAL = ("regexp_matches(lower(coalesce(title, '')), "
+             "'(^|[^\\pL\\pN_])(idk|wats|pls|wut|im|cuz|tho|gimme|abt|lol)($|[^\\pL\\pN_])')")
+_FLAGS = f"""
+  {sp.words('title')} <= 4 AS title_very_short,
+  coalesce({_LETTERS} > 0 AND {_UPPER}::DOUBLE / {_LETTERS} > 0.7, false) AS title_all_caps_style,
+  {_INFORMAL} AS title_informal_style"""
+
+PROMPT_TEXT_FEATURES_SQL = f"""
+SELECT id, length(coalesce(title, ''))::BIGINT AS title_len_chars,
+       length(coalesce(content, ''))::BIGINT AS content_len_chars,
+       {sp.words('title')}::BIGINT AS title_len_words, {sp.words('content')}::BIGINT AS content_len_words,
+       coalesce(len(placeholders), 0)::BIGINT AS n_placeholders, coalesce(len(tags), 0)::BIGINT AS n_tags,
+       {_FLAGS}
+FROM prompts
+"""
+
+FLAG_RATES_SQL = f"""
+WITH f AS (SELECT {_FLAGS} FROM prompts),
+a AS (SELECT count(*) AS total, count_if(title_very_short) AS s, count_if(title_all_caps_style) AS c,
+             count_if(title_informal_style) AS i FROM f)
+SELECT flag, flagged::BIGINT AS flagged, total::BIGINT AS total,
+       round_even(flagged::DOUBLE / total * 100 * 100, 0) / 100 AS pct
+FROM (SELECT 'title_very_short' AS flag, s AS flagged, total FROM a
+      UNION ALL SELECT 'title_all_caps_style', c, total FROM a
+      UNION ALL SELECT 'title_informal_style', i, total FROM a)
+"""
+
+
+def _top_list_sql(column: str, n: int, name: str) -> str:
+    return f"""
+WITH e AS (SELECT unnest({column}) AS v FROM prompts),
+c AS (SELECT v, count(*) AS count FROM e WHERE v IS NOT NULL GROUP BY v)
+SELECT row_number() OVER (ORDER BY count DESC, v)::BIGINT AS rank, v AS {name}, count::BIGINT AS count
+FROM c ORDER BY count DESC, v LIMIT {n}
+"""
+
+
+TOP_PLACEHOLDERS_SQL = _top_list_sql("placeholders", 30, "placeholder")
+TOP_TAGS_SQL = _top_list_sql("tags", 50, "tag")
+
+HEAD_ROWS_SQL = """
+SELECT (row_number() OVER (ORDER BY id, version DESC NULLS LAST, likes DESC NULLS LAST, content DESC NULLS LAST,
+        """ + ", ".join(f"{c} NULLS FIRST" for c in PROMPT_COLUMNS if c not in ("id", "version", "likes", "content")) + """
+        ) - 1)::BIGINT AS position,
+       id, version, title, content, category, subcategory, tags, language
+FROM prompts
+ORDER BY position LIMIT 3
+"""
+
+SHORTEST_TEXTS_SQL = f"""
+WITH {sp.LATEST},
+w AS (SELECT *, {sp.words('content')}::BIGINT AS content_len_words FROM latest)
+SELECT row_number() OVER (ORDER BY content_len_words, id)::BIGINT AS rank, id, content_len_words, title, content,
+       category, subcategory
+FROM w ORDER BY content_len_words, id LIMIT 5
+"""
+
+LONGEST_TEXTS_SQL = f"""
+WITH {sp.LATEST},
+w AS (SELECT *, {sp.words('content')}::BIGINT AS content_len_words FROM latest)
+SELECT row_number() OVER (ORDER BY content_len_words DESC, id)::BIGINT AS rank, id, content_len_words, title,
+       substring(content, 1, 1200) AS content_preview, category, subcategory
+FROM w ORDER BY content_len_words DESC, id LIMIT 5
+"""
+
+FILTER_TEMPLATED_SQL = f"""
+WITH {sp.LATEST}
+SELECT row_number() OVER (ORDER BY id)::BIGINT AS rank, id, title, placeholders,
+       substring(content, 1, 1000) AS content_preview
+FROM latest WHERE has_placeholders ORDER BY id LIMIT 5
+"""
+
+ROWS_AT_POSITIONS_SQL = f"""
+WITH {sp.LATEST}, {sp.INPUTS},
+p AS (SELECT *, (row_number() OVER (ORDER BY id) - 1)::BIGINT AS position FROM inputs)
+SELECT position, id, substring(text_config_a, 1, 1000) AS preview_a, substring(text_config_b, 1, 1000) AS preview_b
+FROM p WHERE position IN (0, 10, 25, 100, 250, 500)
+"""
+
+LATEST_PROMPT_REVISIONS_SQL = f"""
+WITH {sp.LATEST_WITH_COUNT}
+SELECT id, version, likes, views, created_at, title, content, category, subcategory, tags, placeholders,
+       has_placeholders, n_rows::BIGINT AS n_rows
+FROM latest
+"""
+
+EXTRACT_PLACEHOLDERS_SQL = f"""
+WITH {sp.LATEST}
+SELECT id, {sp.FOUND_PLACEHOLDERS} AS found, len({sp.FOUND_PLACEHOLDERS})::BIGINT AS n_found FROM latest
+"""
+
+PLACEHOLDER_CONSISTENCY_SQL = f"""
+WITH {sp.LATEST},
+f AS (SELECT id, has_placeholders, {sp.FOUND_PLACEHOLDERS} AS found,
+             list_distinct(list_filter(coalesce(placeholders, []), lambda x: x IS NOT NULL)) AS declared
+      FROM latest),
+c AS (SELECT id, has_placeholders,
+             coalesce(has_placeholders <> (len(found) > 0), true) AS flag_mismatch,
+             list_sort(list_distinct(list_filter(found, lambda x: NOT list_contains(declared, x)))) AS missing_declared,
+             list_sort(list_distinct(list_filter(declared, lambda x: NOT list_contains(found, x)))) AS extra_declared
+      FROM f)
+SELECT * FROM c WHERE flag_mismatch OR len(missing_declared) > 0 OR len(extra_declared) > 0
+"""
+
+_ISO = "'^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.([0-9]{1,6}))?(Z|\\+00:00)$'"
+_CREATED_TS = (
+    f"CASE WHEN regexp_matches(created_at, {_ISO}) AND regexp_extract(created_at, {_ISO}, 6)::INT < 60 THEN "
+    f"try(make_timestamp(regexp_extract(created_at, {_ISO}, 1)::BIGINT, regexp_extract(created_at, {_ISO}, 2)::BIGINT, "
+    f"regexp_extract(created_at, {_ISO}, 3)::BIGINT, regexp_extract(created_at, {_ISO}, 4)::BIGINT, "
+    f"regexp_extract(created_at, {_ISO}, 5)::BIGINT, regexp_extract(created_at, {_ISO}, 6)::DOUBLE "
+    f"+ coalesce(('0.' || nullif(regexp_extract(created_at, {_ISO}, 8), ''))::DECIMAL(7,6), 0))) END"
+)
+
+PARSE_CREATED_AT_SQL = f"""
+WITH {sp.LATEST}
+SELECT id, created_at, {_CREATED_TS} AS created_ts, ({_CREATED_TS}) IS NOT NULL AS iso_ok FROM latest
+"""
+
+_LABEL = "'^[a-z0-9]+(-[a-z0-9]+)*$'"
+_RULES = {
+    "id_format": "NOT coalesce(regexp_full_match(id, '^pk_[0-9]{5,}$'), false)",
+    "created_at_iso": f"({_CREATED_TS}) IS NULL",
+    "category_format": f"NOT coalesce(regexp_full_match(category, {_LABEL}), false)",
+    "subcategory_format": f"NOT coalesce(regexp_full_match(subcategory, {_LABEL}), false)",
+    "tags_count": "tags IS NULL OR len(tags) < 2 OR len(tags) > 8",
+    "tags_lowercase": ("coalesce(len(list_filter(tags, lambda t: t IS NULL OR t <> lower("
+                       f"regexp_replace(t, '^[{sp.WS}]+|[{sp.WS}]+$', '', 'g')))) > 0, false)"),
+    "placeholders_consistent": "coalesce(has_placeholders <> (coalesce(len(placeholders), 0) > 0), true)",
+    "difficulty_value": "coalesce(difficulty NOT IN ('beginner', 'intermediate', 'advanced', 'expert'), true)",
+    "language_code": "NOT coalesce(regexp_full_match(language, '^[a-z]{2}$'), false)",
+    "counts_nonnegative": " OR ".join(f"coalesce({c} < 0, true)" for c in
+                                      ["author_reputation", "version", "fork_count", "likes", "upvotes",
+                                       "downvotes", "views", "uses"]),
+}
+
+VALIDATE_CORPUS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'id_format' AS rule, count_if({_RULES['id_format']})::BIGINT AS violations FROM prompts",
+     "SELECT 'id_unique', (count(*) - count(DISTINCT id))::BIGINT FROM prompts"]
+    + [f"SELECT '{k}', count_if({v})::BIGINT FROM prompts" for k, v in _RULES.items() if k != "id_format"])
+
+QUARANTINE_INVALID_PROMPTS_SQL = f"""
+WITH {sp.LATEST},
+r AS (SELECT id, list_filter([{", ".join(f"CASE WHEN {v} THEN '{k}' END" for k, v in _RULES.items())}],
+                             lambda x: x IS NOT NULL) AS failed_rules FROM latest)
+SELECT id, len(failed_rules) = 0 AS valid, failed_rules FROM r
+"""
+
+BUILD_EMBEDDING_INPUTS_SQL = f"""
+WITH {sp.LATEST}, {sp.INPUTS}
+SELECT * FROM inputs
+"""
+
+CONFIG_LENGTH_STATS_SQL = f"""
+WITH {sp.LATEST}, {sp.INPUTS},
+t AS (SELECT 'config_a' AS config, text_config_a AS x FROM inputs
+      UNION ALL SELECT 'config_b', text_config_b FROM inputs)
+SELECT config, count(*)::BIGINT AS n_texts, count_if(x = '')::BIGINT AS n_empty,
+       coalesce(sum(length(x)), 0)::BIGINT AS total_chars, avg(length(x))::DOUBLE AS mean_chars,
+       avg({sp.words('x')})::DOUBLE AS mean_words, max(length(x))::BIGINT AS max_chars
+FROM t GROUP BY config
+"""
+
+METADATA_CSV_ROUND_TRIP_SQL = BUILD_EMBEDDING_INPUTS_SQL
