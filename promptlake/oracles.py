@@ -4,7 +4,7 @@ Each constant lives beside its job's code; this module only gathers them by
 query name.
 """
 
-from promptlake.plans import corpus
+from promptlake.plans import corpus, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "table_overview": corpus.TABLE_OVERVIEW_SQL,
@@ -31,4 +31,12 @@ ORACLE_SQL: dict[str, str] = {
     "build_embedding_inputs": corpus.BUILD_EMBEDDING_INPUTS_SQL,
     "config_length_stats": corpus.CONFIG_LENGTH_STATS_SQL,
     "metadata_csv_round_trip": corpus.METADATA_CSV_ROUND_TRIP_SQL,
+    "embedding_shape": vectors.EMBEDDING_SHAPE_SQL,
+    "validate_vectors": vectors.VALIDATE_VECTORS_SQL,
+    "alignment_counts": vectors.ALIGNMENT_COUNTS_SQL,
+    "write_vectors_partitioned": vectors.WRITE_VECTORS_PARTITIONED_SQL,
+    "load_collections": vectors.LOAD_COLLECTIONS_SQL,
+    "fetch_records_by_id": vectors.FETCH_RECORDS_BY_ID_SQL,
+    "collection_add_incremental": vectors.COLLECTION_ADD_INCREMENTAL_SQL,
+    "config_vector_agreement": vectors.CONFIG_VECTOR_AGREEMENT_SQL,
 }

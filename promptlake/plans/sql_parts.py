@@ -68,3 +68,40 @@ FOUND_PLACEHOLDERS = (
     f"'\\{{\\{{([^{{}}]*)\\}}\\}}', 1), lambda s: regexp_replace(s, '^[{WS}]+|[{WS}]+$', '', 'g')), "
     "lambda s: s <> ''), x) = i)"
 )
+
+
+def valid_vector(v: str, dim: int = 384) -> str:
+    """SQL: non-null, `dim` finite values, not all zero."""
+    return (f"({v} IS NOT NULL AND len({v}) = {dim} "
+            f"AND NOT list_bool_or(list_transform({v}, lambda x: x IS NULL OR isnan(x) OR isinf(x))) "
+            f"AND list_bool_or(list_transform({v}, lambda x: x <> 0)))")
+
+
+def cosine(a: str, b: str) -> str:
+    """SQL: cosine of two float lists in double."""
+    return (f"(list_dot_product({a}::DOUBLE[], {b}::DOUBLE[]) / (sqrt(list_dot_product({a}::DOUBLE[], {a}::DOUBLE[])) "
+            f"* sqrt(list_dot_product({b}::DOUBLE[], {b}::DOUBLE[]))))")
+
+
+USABLE = f"""usable AS (
+  SELECT id, model, config, embedding FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, model, config ORDER BY encoded_at DESC, embedding DESC) AS _rn
+    FROM prompt_vectors WHERE model = 'encoder-small-v1' AND {valid_vector('embedding')}) WHERE _rn = 1)"""
+
+COLLECTIONS = f"""{LATEST}, {USABLE},
+coll AS (
+  SELECT u.config AS collection, l.id, l.content AS document, u.embedding,
+         struct_pack(title := l.title, category := l.category, subcategory := l.subcategory, tags := l.tags)
+           AS metadata
+  FROM latest l JOIN usable u ON u.id = l.id)"""
+
+QUERIES = f"""q AS (
+  SELECT config, query_id, max(embedding) AS embedding FROM query_vectors
+  WHERE model = 'encoder-small-v1' AND {valid_vector('embedding')} GROUP BY config, query_id)"""
+
+TOP10 = f"""{COLLECTIONS}, {QUERIES},
+s AS (SELECT q.config, q.query_id, c.id, round({cosine('q.embedding', 'c.embedding')}, 6) AS score
+      FROM q JOIN coll c ON c.collection = q.config),
+hits AS (SELECT config, query_id, rank::BIGINT AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY score DESC, id) AS rank FROM s)
+  WHERE rank <= 10)"""

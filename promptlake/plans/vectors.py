@@ -13,6 +13,7 @@ from promptlake.operators.encoding import embed_text as embed_column
 from promptlake.operators.encoding import encode_inputs, hash_vectors, hashing_encoder
 from promptlake.operators.inputs import CONFIGS
 from promptlake.operators.revisions import merge_revisions
+from promptlake.plans import sql_parts as sp
 from promptlake.plans.tables import (
     STORED_MODEL, collections, inputs, latest_prompts, prompts, stored_vectors)
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
@@ -144,3 +145,81 @@ def config_vector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = recs.where(F.col("collection") == "config_a")
     b = recs.where(F.col("collection") == "config_b")
     return vo.config_vector_agreement(a, b)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) restating each job's result.
+
+EMBEDDING_SHAPE_SQL = """
+SELECT model, config, count(embedding)::BIGINT AS vectors, min(len(embedding))::BIGINT AS min_dim,
+       max(len(embedding))::BIGINT AS max_dim, count(DISTINCT CASE WHEN embedding IS NOT NULL THEN id END)::BIGINT
+       AS distinct_ids
+FROM prompt_vectors GROUP BY model, config
+"""
+
+_PROBLEM = """CASE WHEN embedding IS NULL THEN 'null' WHEN len(embedding) <> 384 THEN 'wrong_dimension'
+  WHEN list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+  WHEN NOT list_bool_or(list_transform(embedding, lambda x: x <> 0)) THEN 'zero' END"""
+
+VALIDATE_VECTORS_SQL = f"""
+WITH t AS (SELECT *, {_PROBLEM} AS problem FROM prompt_vectors),
+p AS (SELECT DISTINCT id FROM prompts),
+per_id AS (SELECT model, config, id, bool_or(problem IS NULL) AS valid FROM t GROUP BY model, config, id),
+ids AS (SELECT model, config, count_if(valid) AS valid_ids,
+               count_if(id NOT IN (SELECT id FROM p)) AS orphan_ids,
+               (SELECT count(*) FROM p) - count_if(valid AND id IN (SELECT id FROM p)) AS missing_ids
+        FROM per_id GROUP BY model, config),
+d AS (SELECT model, config, count(*) AS n FROM (SELECT DISTINCT * FROM prompt_vectors) GROUP BY model, config),
+a AS (SELECT model, config, count(*) AS rows, count_if(problem = 'null') AS null_vectors,
+             count_if(problem = 'wrong_dimension') AS wrong_dimension, count_if(problem = 'non_finite') AS non_finite,
+             count_if(problem = 'zero') AS zero_vectors,
+             min(CASE WHEN problem IS NULL THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END) AS min_norm,
+             max(CASE WHEN problem IS NULL THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END) AS max_norm
+      FROM t GROUP BY model, config)
+SELECT a.model, a.config, rows::BIGINT AS rows, (rows - d.n)::BIGINT AS repeated_rows, null_vectors::BIGINT AS null_vectors,
+       wrong_dimension::BIGINT AS wrong_dimension, non_finite::BIGINT AS non_finite, zero_vectors::BIGINT AS zero_vectors,
+       valid_ids::BIGINT AS valid_ids, orphan_ids::BIGINT AS orphan_ids, missing_ids::BIGINT AS missing_ids,
+       min_norm, max_norm
+FROM a JOIN d USING (model, config) JOIN ids USING (model, config)
+"""
+
+ALIGNMENT_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT id FROM prompts),
+va AS (SELECT DISTINCT id FROM prompt_vectors WHERE model = 'encoder-small-v1' AND config = 'config_a'
+       AND embedding IS NOT NULL),
+vb AS (SELECT DISTINCT id FROM prompt_vectors WHERE model = 'encoder-small-v1' AND config = 'config_b'
+       AND embedding IS NOT NULL)
+SELECT 'metadata' AS artifact, (SELECT count(*) FROM m)::BIGINT AS ids, 0::BIGINT AS only_here, 0::BIGINT AS missing_here
+UNION ALL
+SELECT 'vectors_config_a', (SELECT count(*) FROM va), (SELECT count(*) FROM va WHERE id NOT IN (SELECT id FROM m)),
+       (SELECT count(*) FROM m WHERE id NOT IN (SELECT id FROM va))
+UNION ALL
+SELECT 'vectors_config_b', (SELECT count(*) FROM vb), (SELECT count(*) FROM vb WHERE id NOT IN (SELECT id FROM m)),
+       (SELECT count(*) FROM m WHERE id NOT IN (SELECT id FROM vb))
+"""
+
+WRITE_VECTORS_PARTITIONED_SQL = f"""
+WITH {sp.USABLE.replace("model = 'encoder-small-v1' AND ", "")}
+SELECT id, model, config, embedding FROM usable WHERE model = 'encoder-small-v1' AND config = 'config_b'
+"""
+
+LOAD_COLLECTIONS_SQL = f"""
+WITH {sp.COLLECTIONS}
+SELECT collection, id, document, embedding, metadata FROM coll
+"""
+
+FETCH_RECORDS_BY_ID_SQL = f"""
+WITH {sp.COLLECTIONS}
+SELECT collection, id, document, embedding, metadata FROM coll
+WHERE id IN (SELECT id FROM prompts UNION SELECT 'pk_missing')
+"""
+
+COLLECTION_ADD_INCREMENTAL_SQL = f"""
+WITH {sp.COLLECTIONS}
+SELECT collection, id, document, metadata FROM coll
+"""
+
+CONFIG_VECTOR_AGREEMENT_SQL = f"""
+WITH {sp.COLLECTIONS}
+SELECT a.id, a.metadata.category AS category, round({sp.cosine('a.embedding', 'b.embedding')}, 6) AS cosine
+FROM coll a JOIN coll b ON a.id = b.id AND a.collection = 'config_a' AND b.collection = 'config_b'
+"""
