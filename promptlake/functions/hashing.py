@@ -50,9 +50,9 @@ def dense_from_codes(codes: pa.Array, dim: int = HASH_DIM) -> pa.Array:
     parent = pc.list_parent_indices(codes).to_numpy(zero_copy_only=False).astype(np.int64)
     signs = 1.0 - 2.0 * (flat & 1)
     sums = np.bincount(parent * dim + (flat >> 1), weights=signs, minlength=n * dim).reshape(n, dim)
-    norms = np.sqrt(np.einsum("ij,ij->i", sums, sums))
-    scale = np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0)
-    values = (sums * scale[:, None]).astype(np.float32).ravel()
+    norms = np.sqrt(np.einsum("ij,ij->i", sums, sums))[:, None]
+    unit = np.divide(sums, norms, out=np.zeros_like(sums), where=norms > 0)
+    values = unit.astype(np.float32).ravel()
     offsets = pa.array(np.arange(0, n * dim + 1, dim, dtype=np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(values, type=pa.float32()))
 

@@ -4,7 +4,7 @@ Each constant lives beside its job's code; this module only gathers them by
 query name.
 """
 
-from promptlake.plans import corpus, vectors
+from promptlake.plans import corpus, retrieval, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "table_overview": corpus.TABLE_OVERVIEW_SQL,
@@ -39,4 +39,13 @@ ORACLE_SQL: dict[str, str] = {
     "fetch_records_by_id": vectors.FETCH_RECORDS_BY_ID_SQL,
     "collection_add_incremental": vectors.COLLECTION_ADD_INCREMENTAL_SQL,
     "config_vector_agreement": vectors.CONFIG_VECTOR_AGREEMENT_SQL,
+    "cosine_top_k": retrieval.COSINE_TOP_K_SQL,
+    "filtered_search": retrieval.FILTERED_SEARCH_SQL,
+    "metadata_search": retrieval.METADATA_SEARCH_SQL,
+    "rerank_by_engagement": retrieval.RERANK_BY_ENGAGEMENT_SQL,
+    "search_results_with_records": retrieval.SEARCH_RESULTS_WITH_RECORDS_SQL,
+    "compare_configs": retrieval.COMPARE_CONFIGS_SQL,
+    "resolve_judgments": retrieval.RESOLVE_JUDGMENTS_SQL,
+    "retrieval_metrics": retrieval.RETRIEVAL_METRICS_SQL,
+    "evaluate_configs": retrieval.EVALUATE_CONFIGS_SQL,
 }

@@ -12,6 +12,7 @@ from promptlake.functions.hashing import HASH_MODEL
 from promptlake.operators import evaluation as ev
 from promptlake.operators import ivf
 from promptlake.operators import search as sr
+from promptlake.plans import sql_parts as sp
 from promptlake.plans.tables import (
     STORED_MODEL, collection_vectors, collections, eval_query_vectors, hashed_eval_queries,
     hashing_collection_vectors, latest_prompts)
@@ -158,3 +159,116 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = ev.mean_metrics(stored.unionByName(hashed), ["model", "config"])
     return means.select("model", "config", F.col("n_queries").cast("bigint"), "mean_precision_at_10",
                         "mean_recall_at_10", "mrr", "mean_ndcg_at_10")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) restating each job's result.
+
+COSINE_TOP_K_SQL = f"""
+WITH {sp.TOP10}
+SELECT config, query_id, rank, id, score FROM hits
+"""
+
+_FILTERS = f"""f AS (SELECT query_id, {sp.norm_label('filter_category')} AS fc, {sp.norm_label('filter_tag')} AS ft
+  FROM eval_queries),
+cn AS (SELECT collection, id, embedding, {sp.norm_label('metadata.category')} AS cat,
+              list_transform(metadata.tags, lambda t: {sp.norm_label('t')}) AS tags_n FROM coll)"""
+
+FILTERED_SEARCH_SQL = f"""
+WITH {sp.COLLECTIONS}, {sp.QUERIES}, {_FILTERS},
+s AS (SELECT q.config, q.query_id, c.id, round({sp.cosine('q.embedding', 'c.embedding')}, 6) AS score
+      FROM q JOIN f USING (query_id) JOIN cn c ON c.collection = q.config
+      WHERE (f.fc IS NULL OR c.cat = f.fc) AND (f.ft IS NULL OR list_contains(c.tags_n, f.ft)))
+SELECT config, query_id, rank::BIGINT AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY score DESC, id) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+METADATA_SEARCH_SQL = f"""
+WITH {sp.COLLECTIONS}, {_FILTERS}
+SELECT f.query_id, c.id FROM f JOIN cn c ON c.collection = 'config_a'
+WHERE (f.fc IS NOT NULL OR f.ft IS NOT NULL)
+  AND (f.fc IS NULL OR c.cat = f.fc) AND (f.ft IS NULL OR list_contains(c.tags_n, f.ft))
+"""
+
+RERANK_BY_ENGAGEMENT_SQL = f"""
+WITH {sp.TOP10},
+e AS (SELECT id, greatest(coalesce(likes, 0), 0) AS likes, greatest(coalesce(upvotes, 0), 0) AS upvotes,
+             greatest(coalesce(views, 0), 0) AS views, greatest(coalesce(uses, 0), 0) AS uses FROM latest),
+m AS (SELECT c.collection AS config, max(likes) AS ml, max(upvotes) AS mu, max(views) AS mv, max(uses) AS mx
+      FROM coll c JOIN e USING (id) GROUP BY c.collection),
+j AS (SELECT h.*, round(h.score + 0.05 * (
+        CASE WHEN m.ml > 0 THEN ln(1 + e.likes) / ln(1 + m.ml) ELSE 0 END
+      + CASE WHEN m.mu > 0 THEN ln(1 + e.upvotes) / ln(1 + m.mu) ELSE 0 END
+      + CASE WHEN m.mv > 0 THEN ln(1 + e.views) / ln(1 + m.mv) ELSE 0 END
+      + CASE WHEN m.mx > 0 THEN ln(1 + e.uses) / ln(1 + m.mx) ELSE 0 END), 6) AS final_score
+      FROM hits h JOIN e USING (id) JOIN m USING (config))
+SELECT config, query_id, row_number() OVER (PARTITION BY config, query_id ORDER BY final_score DESC, id)::BIGINT
+       AS rank, id, score, final_score FROM j
+"""
+
+SEARCH_RESULTS_WITH_RECORDS_SQL = f"""
+WITH {sp.TOP10}
+SELECT h.config, h.query_id, h.rank, h.id, h.score, c.metadata.title AS title, c.metadata.category AS category,
+       c.metadata.subcategory AS subcategory, c.metadata.tags AS tags, substring(c.document, 1, 300) AS preview
+FROM hits h JOIN coll c ON c.collection = h.config AND c.id = h.id
+"""
+
+COMPARE_CONFIGS_SQL = f"""
+WITH {sp.TOP10},
+a AS (SELECT query_id, id, rank FROM hits WHERE config = 'config_a'),
+b AS (SELECT query_id, id, rank FROM hits WHERE config = 'config_b'),
+j AS (SELECT coalesce(a.query_id, b.query_id) AS query_id, a.rank AS ra, b.rank AS rb
+      FROM a FULL OUTER JOIN b ON a.query_id = b.query_id AND a.id = b.id)
+SELECT query_id, count(ra)::BIGINT AS n_a, count(rb)::BIGINT AS n_b,
+       count_if(ra IS NOT NULL AND rb IS NOT NULL)::BIGINT AS n_common,
+       count_if(ra IS NOT NULL AND rb IS NOT NULL)::DOUBLE / count(*) AS jaccard,
+       avg(abs(ra - rb))::DOUBLE AS rank_shift
+FROM j GROUP BY query_id
+"""
+
+_RESOLVED = """resolved AS (
+  SELECT query_id, id, arg_max(grade, (judged_at, grade)) FILTER (WHERE grade IS NOT NULL) AS grade,
+         count(*) AS n_judgments, min(grade) <> max(grade) AS disagree
+  FROM relevance_judgments GROUP BY query_id, id HAVING count(grade) > 0)"""
+
+RESOLVE_JUDGMENTS_SQL = f"""
+WITH {_RESOLVED}
+SELECT query_id, id, grade::INT AS grade, n_judgments::BIGINT AS n_judgments, disagree FROM resolved
+"""
+
+
+def _metrics_sql(hits_cte: str, members: str) -> str:
+    """SQL for the per-query metrics given a `hits` CTE and the collection members (config, id)."""
+    return f"""{hits_cte}, {_RESOLVED},
+judged AS (SELECT m.config, r.query_id, r.id, r.grade FROM resolved r JOIN ({members}) m ON m.id = r.id),
+ideal AS (SELECT config, query_id, sum((pow(2, grade) - 1) / log2(pos + 1)) AS idcg FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY grade DESC, id) AS pos FROM judged)
+  WHERE pos <= 10 GROUP BY config, query_id),
+tot AS (SELECT config, query_id, count_if(grade >= 2) AS n_rel FROM judged GROUP BY config, query_id
+        HAVING count_if(grade >= 2) > 0),
+hg AS (SELECT h.config, h.query_id, h.rank, coalesce(j.grade, 0) AS g FROM hits h
+       LEFT JOIN judged j ON j.config = h.config AND j.query_id = h.query_id AND j.id = h.id WHERE h.rank <= 10),
+ha AS (SELECT config, query_id, count_if(g >= 2) AS rel_hits, min(CASE WHEN g >= 2 THEN rank END) AS first_rel,
+              sum((pow(2, g) - 1) / log2(rank + 1)) AS dcg FROM hg GROUP BY config, query_id),
+metrics AS (
+  SELECT t.config, t.query_id, coalesce(ha.rel_hits, 0)::DOUBLE / 10 AS precision_at_10,
+         coalesce(ha.rel_hits, 0)::DOUBLE / t.n_rel AS recall_at_10,
+         coalesce(1.0 / ha.first_rel, 0)::DOUBLE AS reciprocal_rank,
+         coalesce(ha.dcg / i.idcg, 0)::DOUBLE AS ndcg_at_10
+  FROM tot t LEFT JOIN ideal i USING (config, query_id) LEFT JOIN ha USING (config, query_id))"""
+
+
+RETRIEVAL_METRICS_SQL = f"""
+WITH {_metrics_sql(sp.TOP10, "SELECT collection AS config, id FROM coll")}
+SELECT * FROM metrics
+"""
+
+EVALUATE_CONFIGS_SQL = f"""
+WITH {_metrics_sql(sp.TOP10, "SELECT collection AS config, id FROM coll")},
+w AS (SELECT a.config, count_if(a.ndcg_at_10 > b.ndcg_at_10) AS wins FROM metrics a JOIN metrics b
+      ON a.query_id = b.query_id AND a.config <> b.config GROUP BY a.config)
+SELECT m.config, count(*)::BIGINT AS n_queries, avg(precision_at_10) AS mean_precision_at_10,
+       avg(recall_at_10) AS mean_recall_at_10, avg(reciprocal_rank) AS mrr, avg(ndcg_at_10) AS mean_ndcg_at_10,
+       coalesce(any_value(w.wins), 0)::BIGINT AS wins
+FROM metrics m LEFT JOIN w USING (config) GROUP BY m.config
+"""
