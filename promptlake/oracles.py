@@ -4,7 +4,7 @@ Each constant lives beside its job's code; this module only gathers them by
 query name.
 """
 
-from promptlake.plans import corpus, retrieval, vectors
+from promptlake.plans import corpus, requests, retrieval, streams, vectors
 
 ORACLE_SQL: dict[str, str] = {
     "table_overview": corpus.TABLE_OVERVIEW_SQL,
@@ -48,4 +48,17 @@ ORACLE_SQL: dict[str, str] = {
     "resolve_judgments": retrieval.RESOLVE_JUDGMENTS_SQL,
     "retrieval_metrics": retrieval.RETRIEVAL_METRICS_SQL,
     "evaluate_configs": retrieval.EVALUATE_CONFIGS_SQL,
+    "hash_embed_queries": retrieval.HASH_EMBED_QUERIES_SQL,
+    "compare_models": retrieval.COMPARE_MODELS_SQL,
+    "encode_corpus_hashing": vectors.ENCODE_CORPUS_HASHING_SQL,
+    "dedupe_search_requests": requests.DEDUPE_SEARCH_REQUESTS_SQL,
+    "top_search_queries": requests.TOP_SEARCH_QUERIES_SQL,
+    "request_delivery_report": requests.REQUEST_DELIVERY_REPORT_SQL,
+    "answer_search_requests": requests.ANSWER_SEARCH_REQUESTS_SQL,
+    "hot_query_cache": requests.HOT_QUERY_CACHE_SQL,
+    "ingest_prompt_exports": corpus.INGEST_PROMPT_EXPORTS_SQL,
+    "merge_exports_into_corpus": corpus.MERGE_EXPORTS_INTO_CORPUS_SQL,
+    "stream_ingest_prompt_exports": streams.STREAM_INGEST_PROMPT_EXPORTS_SQL,
+    "stream_answer_search_requests": streams.STREAM_ANSWER_SEARCH_REQUESTS_SQL,
+    "stream_daily_query_counts": streams.STREAM_DAILY_QUERY_COUNTS_SQL,
 }

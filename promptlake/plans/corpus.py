@@ -12,7 +12,7 @@ from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
-from promptlake.sources.corpus import PROMPT_COLUMNS
+from promptlake.sources.corpus import PROMPT_COLUMNS, PROMPT_FIELDS
 from promptlake.sources.exports import parse_export_lines
 from promptlake.sources.metadata_csv import read_metadata_csv, write_metadata_csv
 
@@ -437,3 +437,48 @@ FROM t GROUP BY config
 """
 
 METADATA_CSV_ROUND_TRIP_SQL = BUILD_EMBEDDING_INPUTS_SQL
+
+_JSON_KINDS = {
+    "string": "('VARCHAR')",
+    "bigint": "('BIGINT', 'UBIGINT')",
+    "boolean": "('BOOLEAN')",
+}
+
+
+def _json_field(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "array<string>":
+        return (f"CASE WHEN json_type(j, {path}) = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+                f"json_extract(j, '$.{name}[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true) "
+                f"THEN json_extract_string(j, '$.{name}[*]') END AS {name}")
+    cast = {"string": "", "bigint": "::BIGINT", "boolean": "::BOOLEAN"}[kind]
+    return f"CASE WHEN json_type(j, {path}) IN {_JSON_KINDS[kind]} THEN (j ->> {path}){cast} END AS {name}"
+
+
+_EXPORT_RECORDS = """export_lines AS (
+  SELECT DISTINCT ON (export_file, line_no) export_file, line_no, line FROM prompt_exports),
+parsed AS (SELECT export_file, line_no, CASE WHEN json_valid(line) THEN line::JSON END AS j FROM export_lines),
+records AS (
+  SELECT export_file, line_no, """ + ", ".join(
+    _json_field(n, t.simpleString()) for n, t in PROMPT_FIELDS) + """
+  FROM parsed WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id') = 'VARCHAR')"""
+
+INGEST_PROMPT_EXPORTS_SQL = f"""
+WITH {_EXPORT_RECORDS}
+SELECT * FROM records
+"""
+
+_MERGED = f"""{_EXPORT_RECORDS},
+pooled AS (SELECT {", ".join(PROMPT_COLUMNS)} FROM prompts
+           UNION ALL SELECT {", ".join(PROMPT_COLUMNS)} FROM records),
+{sp.LATEST.replace("FROM prompts)", "FROM pooled)")}"""
+
+MERGE_EXPORTS_INTO_CORPUS_SQL = f"""
+WITH {_MERGED}
+SELECT {", ".join(PROMPT_COLUMNS)} FROM latest
+"""
+
+STREAM_INGEST_PROMPT_EXPORTS_SQL = f"""
+WITH {_MERGED}
+SELECT id, version, likes, created_at, title, content, category, subcategory, tags, placeholders, language FROM latest
+"""

@@ -272,3 +272,40 @@ SELECT m.config, count(*)::BIGINT AS n_queries, avg(precision_at_10) AS mean_pre
        coalesce(any_value(w.wins), 0)::BIGINT AS wins
 FROM metrics m LEFT JOIN w USING (config) GROUP BY m.config
 """
+
+HASH_EMBED_QUERIES_SQL = f"""
+WITH src AS (SELECT query_id, regexp_replace(query_text, '[{sp.WS}]+', ' ', 'g') AS t FROM eval_queries),
+{sp.hashed("hq", "src", ["query_id"], "t")},
+{sp.dense("dq", "src", ["query_id"], "hq")}
+SELECT query_id, 'hashing-384' AS model, embedding FROM dq
+"""
+
+_HASH_DOCS = f"""{sp.LATEST}, {sp.INPUTS},
+docs_src AS (SELECT id, 'config_a' AS config, text_config_a AS t FROM inputs
+             UNION ALL SELECT id, 'config_b', text_config_b FROM inputs),
+{sp.hashed("hd", "docs_src", ["id", "config"], "t")}"""
+
+_HASHING_HITS = f"""{_HASH_DOCS}, {sp.USABLE},
+members AS (SELECT u.config, l.id FROM latest l JOIN usable u ON u.id = l.id),
+qsrc AS (SELECT query_id, regexp_replace(query_text, '[{sp.WS}]+', ' ', 'g') AS t FROM eval_queries),
+{sp.hashed("hq", "qsrc", ["query_id"], "t")},
+pairs AS (SELECT q.query_id, m.config, m.id FROM (SELECT DISTINCT query_id FROM hq) q
+          CROSS JOIN members m WHERE (m.id, m.config) IN (SELECT (id, config) FROM hd)),
+{sp.hashed_scores("sc", "hq", ["query_id"], "hd", ["id", "config"], "pairs")},
+hits AS (SELECT config, query_id, rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY score DESC, id) AS rank FROM sc)
+  WHERE rank <= 10)"""
+
+COMPARE_MODELS_SQL = f"""
+WITH {_metrics_sql(sp.TOP10, "SELECT collection AS config, id FROM coll")},
+stored AS (SELECT 'encoder-small-v1' AS model, * FROM metrics)
+SELECT model, config, count(*)::BIGINT AS n_queries, avg(precision_at_10) AS mean_precision_at_10,
+       avg(recall_at_10) AS mean_recall_at_10, avg(reciprocal_rank) AS mrr, avg(ndcg_at_10) AS mean_ndcg_at_10
+FROM stored GROUP BY model, config
+UNION ALL
+SELECT * FROM (
+WITH {_metrics_sql(_HASHING_HITS, "SELECT config, id FROM members")}
+SELECT 'hashing-384' AS model, config, count(*)::BIGINT, avg(precision_at_10), avg(recall_at_10),
+       avg(reciprocal_rank), avg(ndcg_at_10)
+FROM metrics GROUP BY config)
+"""

@@ -105,3 +105,45 @@ s AS (SELECT q.config, q.query_id, c.id, round({cosine('q.embedding', 'c.embeddi
 hits AS (SELECT config, query_id, rank::BIGINT AS rank, id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY score DESC, id) AS rank FROM s)
   WHERE rank <= 10)"""
+
+
+def hashed(name: str, src: str, keys: list[str], text: str, dim: int = 384) -> str:
+    """CTEs ending in `name`: the non-zero buckets (keys, bucket, value FLOAT) of each text's hashing vector."""
+    k = ", ".join(keys)
+    return f"""{name}_tok AS (SELECT {k}, unnest(regexp_extract_all(lower({text}), '[\\pL\\pN]+')) AS token FROM {src}),
+{name}_sum AS (SELECT {k}, (('0x' || substr(md5(token), 1, 8))::UBIGINT % {dim})::BIGINT AS bucket,
+                      sum(CASE WHEN substr(md5(token), 9, 1) < '8' THEN 1 ELSE -1 END) AS s
+               FROM {name}_tok GROUP BY ALL),
+{name}_nz AS (SELECT * FROM {name}_sum WHERE s <> 0),
+{name}_n AS (SELECT {k}, sqrt(sum(s * s)::DOUBLE) AS n FROM {name}_nz GROUP BY ALL),
+{name} AS (SELECT z.{", z.".join(keys)}, z.bucket, (z.s / nn.n)::FLOAT AS value
+           FROM {name}_nz z JOIN {name}_n nn USING ({k}))"""
+
+
+def dense(name: str, src: str, keys: list[str], sparse: str, dim: int = 384) -> str:
+    """CTE `name`: (keys, embedding FLOAT[dim]) from the sparse buckets of every row of `src`."""
+    k = ", ".join(f"r.{c}" for c in keys)
+    on = " AND ".join(f"h.{c} = r.{c}" for c in keys)
+    return f"""{name} AS (
+  SELECT {k}, list(coalesce(h.value, 0::FLOAT) ORDER BY b.b) AS embedding
+  FROM (SELECT DISTINCT {", ".join(keys)} FROM {src}) r CROSS JOIN range({dim}) b(b)
+  LEFT JOIN {sparse} h ON {on} AND h.bucket = b.b
+  GROUP BY {k})"""
+
+
+def hashed_scores(name: str, q: str, qkeys: list[str], d: str, dkeys: list[str], pairs: str) -> str:
+    """CTE `name`: (pairs' columns, score) cosine of sparse query and document vectors, rounded to 6 decimals.
+
+    `pairs` lists the candidate (query, document) pairs; a pair without shared buckets scores 0.
+    """
+    qn = ", ".join(qkeys)
+    dn = ", ".join(dkeys)
+    qon = " AND ".join(f"p.{c} = qq.{c}" for c in qkeys)
+    don = " AND ".join(f"p.{c} = dd.{c}" for c in dkeys)
+    return f"""{name}_qn AS (SELECT {qn}, sqrt(sum(value::DOUBLE * value::DOUBLE)) AS n FROM {q} GROUP BY ALL),
+{name}_dn AS (SELECT {dn}, sqrt(sum(value::DOUBLE * value::DOUBLE)) AS n FROM {d} GROUP BY ALL),
+{name}_dot AS (SELECT p.*, sum(qq.value::DOUBLE * dd.value::DOUBLE) AS dot
+               FROM {pairs} p JOIN {q} qq ON {qon} JOIN {d} dd ON {don} AND dd.bucket = qq.bucket GROUP BY ALL),
+{name} AS (SELECT p.*, round(coalesce(x.dot, 0) / (a.n * b.n), 6) AS score
+           FROM {pairs} p JOIN {name}_qn a ON {qon.replace('qq.', 'a.')} JOIN {name}_dn b ON {don.replace('dd.', 'b.')}
+           LEFT JOIN {name}_dot x ON {" AND ".join(f"x.{c} = p.{c}" for c in qkeys + dkeys)})"""

@@ -223,3 +223,12 @@ WITH {sp.COLLECTIONS}
 SELECT a.id, a.metadata.category AS category, round({sp.cosine('a.embedding', 'b.embedding')}, 6) AS cosine
 FROM coll a JOIN coll b ON a.id = b.id AND a.collection = 'config_a' AND b.collection = 'config_b'
 """
+
+ENCODE_CORPUS_HASHING_SQL = f"""
+WITH {sp.LATEST}, {sp.INPUTS},
+docs_src AS (SELECT id, 'config_a' AS config, text_config_a AS t FROM inputs
+             UNION ALL SELECT id, 'config_b', text_config_b FROM inputs),
+{sp.hashed("hd", "docs_src", ["id", "config"], "t")},
+{sp.dense("dd", "docs_src", ["id", "config"], "hd")}
+SELECT id, 'hashing-384' AS model, config, embedding FROM dd
+"""

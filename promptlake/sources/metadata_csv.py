@@ -2,18 +2,21 @@
 
 Spark's defaults lose information here: records with newlines split, null and
 "" merge, and arrays cannot be stored.  The options below keep every value:
-quotes are escaped by doubling, null is written as a marker distinct from "",
-white space at the ends is kept, and tag lists travel as JSON arrays.
+quotes are escaped by doubling, null is written as the marker \\N, white space
+at the ends is kept, and tag lists travel as JSON arrays.  Text that itself
+starts with a backslash gets one more in front, removed again on reading, so
+no text can be mistaken for the null marker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Written in place of null, so that null and "" stay apart.
 NULL_MARKER = "\\N"
+BACKSLASH = "\\"
 
 METADATA_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -31,14 +34,23 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": NULL_MARKER,
-    "emptyValue": '""',
 }
 
 
+def _escape(c: Column) -> Column:
+    return F.when(c.startswith(BACKSLASH), F.concat(F.lit(BACKSLASH), c)).otherwise(c)
+
+
+def _unescape(c: Column) -> Column:
+    return F.when(c.startswith(BACKSLASH), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+
 def write_metadata_csv(df: DataFrame, path: str) -> None:
     """Write the metadata columns as headed CSV; array columns become JSON text."""
     out = df.select(*[
-        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
+        else _escape(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
         for f in df.schema.fields
     ])
     (out.write.mode("errorifexists").options(**_CSV_OPTIONS)
@@ -58,6 +70,7 @@ def read_metadata_csv(spark: SparkSession, path: str, schema: T.StructType = MET
            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name) if isinstance(f.dataType, T.ArrayType)
+        else _unescape(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name)
         for f in schema.fields
     ])
