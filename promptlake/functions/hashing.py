@@ -49,7 +49,8 @@ def dense_from_codes(codes: pa.Array, dim: int = HASH_DIM) -> pa.Array:
     flat = pc.list_flatten(codes).to_numpy(zero_copy_only=False).astype(np.int64)
     parent = pc.list_parent_indices(codes).to_numpy(zero_copy_only=False).astype(np.int64)
     signs = 1.0 - 2.0 * (flat & 1)
-    sums = np.bincount(parent * dim + (flat >> 1), weights=signs, minlength=n * dim).reshape(n, dim)
+    # bincount returns integers for an empty input, as in a batch without any token.
+    sums = np.bincount(parent * dim + (flat >> 1), weights=signs, minlength=n * dim).astype(np.float64).reshape(n, dim)
     norms = np.sqrt(np.einsum("ij,ij->i", sums, sums))[:, None]
     unit = np.divide(sums, norms, out=np.zeros_like(sums), where=norms > 0)
     values = unit.astype(np.float32).ravel()
