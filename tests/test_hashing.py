@@ -14,7 +14,7 @@ TEXTS = ["Write a COVER letter", "", None, "ß straße Straße", "数据 分析
          "naïve café 123 ４５"]
 
 
-def _reference(text, dim=384):
+def _plain_python_hash(text, dim=384):
     v = np.zeros(dim)
     for tok in re.findall(r"[^\W_]+", (text or "").lower()):
         h = hashlib.md5(tok.encode("utf-8")).hexdigest()
@@ -23,11 +23,11 @@ def _reference(text, dim=384):
     return (v / n if n else v).astype(np.float32)
 
 
-def test_hash_embedding_matches_reference(spark):
+def test_hash_embedding_matches_plain_python_hash(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
     got = {r.i: np.asarray(r.e, dtype=np.float32) for r in df.select("i", hash_embedding("t").alias("e")).collect()}
     for i, t in enumerate(TEXTS):
-        assert np.array_equal(got[i], _reference(t)), t
+        assert np.array_equal(got[i], _plain_python_hash(t)), t
 
 
 def test_pluggable_encoder_batches(spark):
