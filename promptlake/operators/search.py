@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from promptlake.functions import text as tx
 from promptlake.functions import vectors as vx
 from promptlake.operators.frames import ranked_top_per_group
+from promptlake.runtime import materialize
 
 # Queries broadcast with one pass over the collection: about 60 MB of float32
 # vectors at 384 dimensions.  More queries make more passes, never a larger broadcast.
@@ -341,6 +342,9 @@ def search_top_k(
     if first.num_rows <= block_rows:
         blocks = [first]
     else:
+        # Several passes: compute the records and the queries once, not once per pass.
+        recs = materialize(recs)
+        live_queries = materialize(live_queries)
         n_blocks = -(-live_queries.count() // block_rows)
         blocks = (live_queries.where(F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_blocks)) == b).toArrow()
                   for b in range(n_blocks))
