@@ -42,13 +42,16 @@ from promptlake.functions import vectors as vx
 from promptlake.operators.frames import ranked_top_per_group
 from promptlake.runtime import materialize
 
-# Queries broadcast with one pass over the collection: about 60 MB of float32
-# vectors at 384 dimensions.  More queries make more passes, never a larger broadcast.
+# Queries broadcast with one pass over the collection: at most this many, and
+# at most QUERY_BLOCK_BYTES of float32 vectors.  More queries make more
+# passes, never a larger broadcast.
 QUERY_BLOCK_ROWS = 40_000
-# A collection of at most this many vectors (about 77 MB as float32 at 384
-# dimensions) is broadcast instead, and the queries stay distributed: every
-# query is then ranked completely in one task and no merge shuffle is needed.
+QUERY_BLOCK_BYTES = 64 << 20
+# A collection of at most this many vectors, and at most RECORD_BROADCAST_BYTES
+# of float32 vectors, is broadcast instead, and the queries stay distributed:
+# every query is then ranked completely in one task and no merge shuffle is needed.
 RECORD_BROADCAST_ROWS = 50_000
+RECORD_BROADCAST_BYTES = 96 << 20
 # Queries scored together against one batch of records inside a task.
 SCORE_CHUNK = 512
 SCORE_DECIMALS = 6
@@ -332,6 +335,10 @@ def search_top_k(
     live_queries = queries.select(*qcols).where(vx.is_valid_vector_any_length("embedding") & (F.col("k") > 0))
     recs = records.select(*rcols)
     result_schema = f"{group_col} string, {key_col} {key_type}, rank bigint, id string, score double"
+    probe = recs.select(F.size("embedding").alias("d")).where(F.col("d") > 0).first()
+    dim = probe.d if probe else 1
+    record_broadcast_rows = min(record_broadcast_rows, max(1, RECORD_BROADCAST_BYTES // (4 * dim)))
+    block_rows = min(block_rows, max(1, QUERY_BLOCK_BYTES // (4 * dim)))
     small = recs.limit(record_broadcast_rows + 1).toArrow()
     if small.num_rows <= record_broadcast_rows:
         bc = spark.sparkContext.broadcast(_prepare_records(small, group_col))

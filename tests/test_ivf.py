@@ -53,3 +53,14 @@ def test_probing_every_cell_is_exact(spark):
         series = [r[g] for r in recalls]
         assert all(0.0 <= s <= 1.0 for s in series)
         assert series == sorted(series)
+
+
+def test_chunked_assignment_matches_argmax(monkeypatch):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(50, 4))
+    c = rng.normal(size=(37, 4))
+    c[20] = c[3]                      # a tie goes to the lower cell
+    monkeypatch.setattr(ivf, "ASSIGN_CELLS", 120)
+    cell, fit = ivf.best_cells(x, c)
+    assert (cell == np.argmax(x @ c.T, axis=1)).all()
+    assert np.allclose(fit, (x @ c.T).max(axis=1))
