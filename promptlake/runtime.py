@@ -1,4 +1,4 @@
-"""Session-level helpers: table loading, working folders and size-checked broadcasts."""
+"""Session-level helpers: table loading, working folders, checkpoints and written tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side of a join is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored as `<tables_dir>/<name>.parquet`."""
@@ -57,17 +52,6 @@ def write_and_read(df: DataFrame, path: str, *, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast when its row count is at most `max_rows`.
-
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffled join (with adaptive skew handling) instead of shipping them to
-    every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system."""
     jvm = spark.sparkContext._jvm

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pytest
@@ -53,4 +52,3 @@ def test_fetch_with_chosen_fields(spark):
     ids = spark.createDataFrame([("b",), ("b",), ("zz",)], "id string")
     got = get_records(coll, ids, ["embedding"]).collect()
     assert [(r.id, list(r.embedding)) for r in got] == [("b", [1.0, 1.0, 1.0])]
-    assert os.path.basename(path)
