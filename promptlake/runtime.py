@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored as `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
