@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import builtins
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from promptlake.plans.tables import (
 from promptlake.runtime import fresh_dir, read_table, write_and_read
 
 TOP_K = 10
+# Probe counts whose recall is measured, besides probing every cell.
+RECALL_PROBES = (1, 2, 4, 8)
 
 
 def _queries(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -104,10 +105,10 @@ def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = _queries(spark, tables_dir)
     exact = sr.search_top_k(records.select("config", "id", "embedding"), queries)
     results = None
-    wanted = sorted({builtins.min(p, n) for n in cells.values() for p in (1, 2, 4, 8)} | set(cells.values()))
-    for p in wanted:
-        probes = {g: builtins.min(p, n) for g, n in cells.items()}
-        valid = [g for g, n in cells.items() if p <= n]
+    per_config = {g: {min(p, n) for p in RECALL_PROBES} | {n} for g, n in cells.items()}
+    for p in sorted(set().union(*per_config.values())):
+        valid = [g for g, wanted in per_config.items() if p in wanted]
+        probes = {g: p for g in valid}
         run = _approx(records, centroids, queries.where(F.col("config").isin(valid)), probes)
         run = run.withColumn("n_probe", F.lit(p).cast("bigint"))
         r = ivf.recall_at_k(run, exact.where(F.col("config").isin(valid)), ["config", "n_probe"])
