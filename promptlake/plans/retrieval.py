@@ -81,9 +81,13 @@ def build_ivf_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("config", "id", "cell")
 
 
-def _approx(records: DataFrame, centroids: DataFrame, queries: DataFrame, probes: dict) -> DataFrame:
+def _approx(spark: SparkSession, tables_dir: str, records: DataFrame, centroids: DataFrame, queries: DataFrame,
+            probes: dict) -> DataFrame:
+    """Cell-probing top 10, scored on the collection's own vectors so that probing every cell is exact."""
+    cells = records.select("config", "id", "cell")
+    scored = collection_vectors(spark, tables_dir).select("config", "id", "embedding").join(cells, ["config", "id"])
     q = ivf.with_probe_cells(queries, centroids, probes)
-    return sr.search_top_k(records, q, with_cells=True)
+    return sr.search_top_k(scored, q, with_cells=True)
 
 
 def _cells(centroids: DataFrame) -> dict:
@@ -94,7 +98,7 @@ def approximate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query probing only the cells nearest the query."""
     records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     probes = {g: ivf.default_probes(n) for g, n in _cells(centroids).items()}
-    return _approx(records, centroids, _queries(spark, tables_dir), probes)
+    return _approx(spark, tables_dir, records, centroids, _queries(spark, tables_dir), probes)
 
 
 def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,13 +106,13 @@ def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     cells = _cells(centroids)
     queries = _queries(spark, tables_dir)
-    exact = sr.search_top_k(records.select("config", "id", "embedding"), queries)
+    exact = cosine_top_k(spark, tables_dir)
     results = None
     per_config = {g: {min(p, n) for p in RECALL_PROBES} | {n} for g, n in cells.items()}
     for p in sorted(set().union(*per_config.values())):
         valid = [g for g, wanted in per_config.items() if p in wanted]
         probes = {g: p for g in valid}
-        run = _approx(records, centroids, queries.where(F.col("config").isin(valid)), probes)
+        run = _approx(spark, tables_dir, records, centroids, queries.where(F.col("config").isin(valid)), probes)
         run = run.withColumn("n_probe", F.lit(p).cast("bigint"))
         r = ivf.recall_at_k(run, exact.where(F.col("config").isin(valid)), ["config", "n_probe"])
         results = r if results is None else results.unionByName(r)

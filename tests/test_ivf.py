@@ -64,3 +64,12 @@ def test_chunked_assignment_matches_argmax(monkeypatch):
     cell, fit = ivf.best_cells(x, c)
     assert (cell == np.argmax(x @ c.T, axis=1)).all()
     assert np.allclose(fit, (x @ c.T).max(axis=1))
+
+
+def test_probing_every_cell_equals_exact_search_on_tables(spark, tables):
+    from promptlake.plans import retrieval as rt
+
+    records, centroids, converged = rt._index(spark, tables)
+    assert converged
+    full = rt._approx(spark, tables, records, centroids, rt._queries(spark, tables), rt._cells(centroids))
+    assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
