@@ -34,6 +34,8 @@ def test_answers_survive_restart_and_match_batch(spark, tables):
                      f"{root}/ck").awaitTermination()
     first = sq.read_answers(spark, f"{root}/out").count()
     _split_by_day(log, f"{root}/in", "received_at", days[2:])
+    # Copies of the first day's requests delivered again in a later file.
+    log.where(F.to_date("received_at") == days[0]).coalesce(1).write.parquet(f"{root}/in/day=redelivered")
     sq.answer_stream(sq.read_request_stream(spark, f"{root}/in", schema), docs, f"{root}/out",
                      f"{root}/ck").awaitTermination()
     got = sq.read_answers(spark, f"{root}/out")
