@@ -14,7 +14,7 @@ from promptlake.plans import sql_parts as sp
 from promptlake.plans.tables import (
     STORED_MODEL, collection_vectors, collections, eval_query_vectors, hashed_eval_queries,
     hashing_collection_vectors, latest_prompts)
-from promptlake.runtime import fresh_dir, read_table, write_and_read
+from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
 
 TOP_K = 10
 # Probe counts whose recall is measured, besides probing every cell.
@@ -81,11 +81,14 @@ def build_ivf_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("config", "id", "cell")
 
 
-def _approx(spark: SparkSession, tables_dir: str, records: DataFrame, centroids: DataFrame, queries: DataFrame,
-            probes: dict) -> DataFrame:
-    """Cell-probing top 10, scored on the collection's own vectors so that probing every cell is exact."""
+def _scored_records(spark: SparkSession, tables_dir: str, records: DataFrame) -> DataFrame:
+    """The collection's own vectors with their cells: probing every cell then equals exact search."""
     cells = records.select("config", "id", "cell")
-    scored = collection_vectors(spark, tables_dir).select("config", "id", "embedding").join(cells, ["config", "id"])
+    return collection_vectors(spark, tables_dir).select("config", "id", "embedding").join(cells, ["config", "id"])
+
+
+def _approx(scored: DataFrame, centroids: DataFrame, queries: DataFrame, probes: dict) -> DataFrame:
+    """Cell-probing top 10 per query: only records of the query's probed cells are scored."""
     q = ivf.with_probe_cells(queries, centroids, probes)
     return sr.search_top_k(scored, q, with_cells=True)
 
@@ -98,7 +101,7 @@ def approximate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query probing only the cells nearest the query."""
     records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     probes = {g: ivf.default_probes(n) for g, n in _cells(centroids).items()}
-    return _approx(spark, tables_dir, records, centroids, _queries(spark, tables_dir), probes)
+    return _approx(_scored_records(spark, tables_dir, records), centroids, _queries(spark, tables_dir), probes)
 
 
 def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,13 +109,14 @@ def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     cells = _cells(centroids)
     queries = _queries(spark, tables_dir)
-    exact = cosine_top_k(spark, tables_dir)
+    exact = materialize(cosine_top_k(spark, tables_dir))
+    scored = materialize(_scored_records(spark, tables_dir, records))
     results = None
     per_config = {g: {min(p, n) for p in RECALL_PROBES} | {n} for g, n in cells.items()}
     for p in sorted(set().union(*per_config.values())):
         valid = [g for g, wanted in per_config.items() if p in wanted]
         probes = {g: p for g in valid}
-        run = _approx(spark, tables_dir, records, centroids, queries.where(F.col("config").isin(valid)), probes)
+        run = _approx(scored, centroids, queries.where(F.col("config").isin(valid)), probes)
         run = run.withColumn("n_probe", F.lit(p).cast("bigint"))
         r = ivf.recall_at_k(run, exact.where(F.col("config").isin(valid)), ["config", "n_probe"])
         results = r if results is None else results.unionByName(r)
