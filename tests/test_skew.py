@@ -31,6 +31,7 @@ def test_hot_prompt_id_is_reduced_map_side(spark):
 
 def test_hot_request_retries_and_query(spark):
     t0 = dt.datetime(2026, 1, 1)
+    # A made-up request log: one request retried 1,000 times and one query text asked half the time.
     rows = []
     for i in range(3000):
         rid = 1 if i % 3 == 0 else i + 10
