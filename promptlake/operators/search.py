@@ -311,14 +311,16 @@ def search_top_k(
     with_cells: bool = False,
     block_rows: int = QUERY_BLOCK_ROWS,
     record_broadcast_rows: int = RECORD_BROADCAST_ROWS,
+    dim: int | None = None,
 ) -> DataFrame:
     """Per query, its best k records of the same group by rounded cosine; ties by id.
 
     `records`: group_col, id, embedding (plus category_norm and tags_norm
     with filters, cell with cells).  `queries`: group_col, key_col,
     embedding, k (plus filter_category and filter_tag, already normalised,
-    with filters; probe_cells with cells).  Output: group_col, key_col, rank,
-    id, score.
+    with filters; probe_cells with cells).  `dim`, the vector length, sizes
+    the broadcasts; when not given it is read from one record.  Output:
+    group_col, key_col, rank, id, score.
     """
     spark = records.sparkSession
     key_type = queries.schema[key_col].dataType.simpleString()
@@ -335,8 +337,9 @@ def search_top_k(
     live_queries = queries.select(*qcols).where(vx.is_valid_vector_any_length("embedding") & (F.col("k") > 0))
     recs = records.select(*rcols)
     result_schema = f"{group_col} string, {key_col} {key_type}, rank bigint, id string, score double"
-    probe = recs.select(F.size("embedding").alias("d")).where(F.col("d") > 0).first()
-    dim = probe.d if probe else 1
+    if dim is None:
+        probe = recs.select(F.size("embedding").alias("d")).where(F.col("d") > 0).first()
+        dim = probe.d if probe else 1
     record_broadcast_rows = min(record_broadcast_rows, max(1, RECORD_BROADCAST_BYTES // (4 * dim)))
     block_rows = min(block_rows, max(1, QUERY_BLOCK_BYTES // (4 * dim)))
     small = recs.limit(record_broadcast_rows + 1).toArrow()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlake.functions import text as tx
-from promptlake.functions.hashing import HASH_MODEL
+from promptlake.functions.hashing import HASH_DIM, HASH_MODEL
+from promptlake.functions.vectors import EMBEDDING_DIM
 from promptlake.operators import evaluation as ev
 from promptlake.operators import ivf
 from promptlake.operators import search as sr
@@ -27,7 +28,7 @@ def _queries(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
 
 def cosine_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 records per evaluation query vector in the collection of its configuration."""
-    return sr.search_top_k(collection_vectors(spark, tables_dir), _queries(spark, tables_dir))
+    return sr.search_top_k(collection_vectors(spark, tables_dir), _queries(spark, tables_dir), dim=EMBEDDING_DIM)
 
 
 def _filters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def filtered_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query among the records that meet its metadata filters."""
     queries = _queries(spark, tables_dir).join(_filters(spark, tables_dir), "query_id")
     records = sr.filter_columns(collection_vectors(spark, tables_dir))
-    return sr.search_top_k(records, queries, with_filters=True)
+    return sr.search_top_k(records, queries, with_filters=True, dim=EMBEDDING_DIM)
 
 
 def metadata_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def _scored_records(spark: SparkSession, tables_dir: str, records: DataFrame) ->
 def _approx(scored: DataFrame, centroids: DataFrame, queries: DataFrame, probes: dict) -> DataFrame:
     """Cell-probing top 10 per query: only records of the query's probed cells are scored."""
     q = ivf.with_probe_cells(queries, centroids, probes)
-    return sr.search_top_k(scored, q, with_cells=True)
+    return sr.search_top_k(scored, q, with_cells=True, dim=EMBEDDING_DIM)
 
 
 def _cells(centroids: DataFrame) -> dict:
@@ -157,7 +158,7 @@ def _hashing_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     for cfg in ("config_a", "config_b"):
         part = q.select(F.lit(cfg).alias("config"), "query_id", "embedding", F.lit(TOP_K).alias("k"))
         queries = part if queries is None else queries.unionByName(part)
-    return sr.search_top_k(docs.select("config", "id", "embedding"), queries)
+    return sr.search_top_k(docs.select("config", "id", "embedding"), queries, dim=HASH_DIM)
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
