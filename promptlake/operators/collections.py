@@ -46,13 +46,21 @@ def _write(records: DataFrame, path: str, mode: str) -> None:
 
 
 def check_load(records: DataFrame, dim: int | None = None) -> None:
-    """Fail when a load repeats an id or, given `dim`, holds a vector of another length."""
-    if records.groupBy("id").count().where(F.col("count") > 1).limit(1).count() > 0:
+    """Fail when a load repeats an id or, given `dim`, holds a vector of another length.
+
+    Both checks are one aggregation: rows against distinct ids, and a count of
+    vectors of the wrong length.
+    """
+    wrong = F.col("embedding").isNull() | (F.size("embedding") != F.lit(dim if dim is not None else -1))
+    row = records.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("id").alias("ids"),
+        F.count_if(wrong if dim is not None else F.lit(False)).alias("wrong"),
+    ).first()
+    if row.rows != row.ids:
         raise CollectionError("the load holds the same id more than once")
-    if dim is not None:
-        wrong = records.where(F.col("embedding").isNull() | (F.size("embedding") != dim))
-        if wrong.limit(1).count() > 0:
-            raise CollectionError(f"the load holds vectors whose length is not {dim}")
+    if row.wrong:
+        raise CollectionError(f"the load holds vectors whose length is not {dim}")
 
 
 def create_collection(records: DataFrame, path: str, dim: int | None = None) -> DataFrame:
