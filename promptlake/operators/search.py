@@ -243,6 +243,7 @@ def _score_group(sub: pd.DataFrame, qb: dict, with_filters: bool, with_cells: bo
         with np.errstate(divide="ignore", invalid="ignore"):
             raw = (mat @ qb["mat"][j0:j1].astype(np.float64).T) / (rnorm[:, None] * qn[None, :])
         s = round_half_up(raw)
+        s[~np.isfinite(s)] = -np.inf
         s[:, qn == 0] = -np.inf
         mask = _allowed(sub, qb, j0, j1, fidx, with_cells)
         if mask is not None:

@@ -112,3 +112,11 @@ def test_metadata_matches(spark):
                                     "query_id bigint, filter_category string, filter_tag string")
     got = sorted((r.query_id, r.id) for r in sr.metadata_matches(records, queries).collect())
     assert got == [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (3, "a")]
+
+
+def test_records_with_nan_are_never_returned(spark):
+    records = spark.createDataFrame([("c", "a", [1.0, 0.0]), ("c", "n", [float("nan"), 1.0]), ("c", "b", [0.5, 0.5])],
+                                    "config string, id string, embedding array<float>")
+    q = spark.createDataFrame([("c", 1, [1.0, 0.0], 3)], "config string, query_id bigint, embedding array<float>, k int")
+    for plan in (dict(), dict(record_broadcast_rows=0)):
+        assert [r.id for r in sr.search_top_k(records, q, **plan).orderBy("rank").collect()] == ["a", "b"]
