@@ -72,3 +72,18 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert sorted(merge_revisions(new, base).collect()) == once
     assert sorted(merge_revisions(merge_revisions(base, new), new).collect()) == once
     assert {(r.id, r.likes) for r in once} == {("a", 6), ("b", 1), ("c", None)}
+
+
+def test_profile_report_agrees_with_its_parts(spark, tables):
+    from promptlake.plans import corpus
+
+    report = corpus.profile_corpus(spark, tables)
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    assert {"overview", "missing", "distribution", "top_values", "text_lengths", "title_flags", "list_lengths",
+            "top_placeholders", "top_tags", "shortest_texts", "longest_texts", "templated_examples"} == sections
+    flags = {r.item: float(r.value) for r in report.where("section = 'title_flags' AND measure = 'pct'").collect()}
+    assert flags == {r.flag: r.pct for r in corpus.flag_rates(spark, tables).collect()}
+    tags = {r.item: int(r.value) for r in report.where("section = 'top_tags' AND measure = 'count'").collect()}
+    assert tags == {r.tag: r["count"] for r in corpus.top_tags(spark, tables).collect()}
+    p50 = {r.item: float(r.value) for r in report.where("section = 'text_lengths' AND measure = 'p50'").collect()}
+    assert p50 == {r.measure: r.p50 for r in corpus.text_length_stats(spark, tables).collect()}
