@@ -259,23 +259,48 @@ def _score_group(sub: pd.DataFrame, qb: dict, with_filters: bool, with_cells: bo
     return sub, found
 
 
+# Records of one task scored together; a task holding more scores them in
+# chunks and merges the chunks' top k once at the end.
+RECORDS_PER_CHUNK = 100_000
+
+
 def _score_kernel(bc, group_col: str, key_col: str, with_filters: bool, with_cells: bool):
     """Records distributed, a query block broadcast: per-task top k of every query."""
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks = bc.value
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for g, sub in pdf.groupby(group_col, sort=False):
-            qb = blocks.get(g)
-            if qb is None:
-                continue
-            sub, found = _score_group(sub, qb, with_filters, with_cells)
-            ids = sub["id"].to_numpy(dtype=object) if len(sub) else None
-            for q, r, sc, _ in found:
-                yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "k": qb["k"][q].astype(np.int64),
-                                    "id": ids[r], "score": sc.astype(np.float64)})
+        found: dict = {}
+
+        def score(frames: list) -> None:
+            pdf = pd.concat(frames, ignore_index=True)
+            for g, sub in pdf.groupby(group_col, sort=False):
+                qb = blocks.get(g)
+                if qb is None:
+                    continue
+                sub, hits = _score_group(sub, qb, with_filters, with_cells)
+                ids = sub["id"].to_numpy(dtype=object) if len(sub) else None
+                for q, r, sc, _ in hits:
+                    found.setdefault(g, []).append((q, ids[r], sc))
+
+        pending, n = [], 0
+        for b in batches:
+            if len(b):
+                pending.append(b)
+                n += len(b)
+            if n >= RECORDS_PER_CHUNK:
+                score(pending)
+                pending, n = [], 0
+        if pending:
+            score(pending)
+        for g, parts in found.items():
+            qb = blocks[g]
+            q = np.concatenate([p[0] for p in parts])
+            ids = np.concatenate([p[1] for p in parts])
+            sc = np.concatenate([p[2] for p in parts])
+            if len(parts) > 1:
+                keep, _ = _best_per_query(q, ids.astype(str), sc, qb["k"])
+                q, ids, sc = q[keep], ids[keep], sc[keep]
+            yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "k": qb["k"][q].astype(np.int64),
+                                "id": ids, "score": sc.astype(np.float64)})
 
     return kernel
 
@@ -359,6 +384,12 @@ def search_top_k(
         n_blocks = -(-live_queries.count() // block_rows)
         blocks = (live_queries.where(F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_blocks)) == b).toArrow()
                   for b in range(n_blocks))
+    # Each scoring task returns k rows per query, so the merge grows with the
+    # number of tasks: without a shuffle, fold the records into about two
+    # tasks per core of the cluster.
+    target = 2 * spark.sparkContext.defaultParallelism
+    if recs.rdd.getNumPartitions() > target:
+        recs = recs.coalesce(target)
     parts = []
     for tbl in blocks:
         if tbl.num_rows == 0:

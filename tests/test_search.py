@@ -120,3 +120,16 @@ def test_records_with_nan_are_never_returned(spark):
     q = spark.createDataFrame([("c", 1, [1.0, 0.0], 3)], "config string, query_id bigint, embedding array<float>, k int")
     for plan in (dict(), dict(record_broadcast_rows=0)):
         assert [r.id for r in sr.search_top_k(records, q, **plan).orderBy("rank").collect()] == ["a", "b"]
+
+
+def test_chunked_scoring_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(sr, "RECORDS_PER_CHUNK", 17)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10")
+    try:
+        records, queries, rdf, qdf = _data(spark, seed=9)
+        got = _as_dict(sr.search_top_k(rdf.coalesce(1), qdf, with_filters=True, record_broadcast_rows=0))
+    finally:
+        spark.conf.set(key, before)
+    assert got == _brute(records, queries)
