@@ -2,25 +2,25 @@
 
 Scoring is a dense matrix product, so it runs in NumPy over Arrow batches
 (``mapInPandas``) instead of as per-pair SQL expressions.  A collection
-small enough to broadcast (size checked, ``RECORD_BROADCAST_ROWS``) is
-shipped to every task and the queries stay distributed, each ranked
-completely where it lies.  Beyond that size the plan is:
-
-1. The queries, a bounded set whose size is checked, are broadcast in blocks
-   of at most ``QUERY_BLOCK_ROWS``; more queries make more blocks, each one
-   more pass over the collection, never a larger broadcast.
-2. Every task scores the records of its partition against the block, a
-   chunk of queries at a time, and keeps per query only its own best k rows:
-   rounded score descending, then id ascending.  Ties at the cut are
-   resolved exactly, so the per-task lists are the true per-task top k.  A
-   task holds its partition's records (bounded by the input split size) and
-   one chunk of scores (at most ``SCORE_CELLS``).
+small enough to broadcast (checked against ``RECORD_BROADCAST_ROWS`` and
+``RECORD_BROADCAST_BYTES``) is shipped to every task and the queries stay
+distributed, each ranked completely where it lies.  Beyond that size the
+plan is:
+
+1. The queries are broadcast in blocks bounded by ``QUERY_BLOCK_ROWS`` and
+   ``QUERY_BLOCK_BYTES``; more queries make more blocks, each one more pass
+   over the collection, never a larger broadcast.
+2. The records are folded, without a shuffle, into about two tasks per core.
+   Every task scores its records in chunks of ``RECORDS_PER_CHUNK`` against
+   the block, a chunk of queries at a time, and keeps per query only its own
+   best k rows: rounded score descending, then id ascending.  Ties at the cut
+   are resolved exactly, so the per-task lists are the true per-task top k.
 3. One shuffle by query merges the per-task lists (k rows per task and
    query) into the final ranking.
 
-No pair of query and record ever becomes a row, so the work per task is
-bounded by its batch size times the block size, and a query whose
-candidates are a third of the collection costs no more than any other.
+No pair of query and record ever becomes a row, so the memory of a task is
+bounded by its chunk of records times its chunk of queries, and a query
+whose candidates are a third of the collection costs no more than any other.
 
 Scores are cosines in double, rounded half-up to 6 decimals as Spark's
 ``round`` does.  Zero vectors never match; a zero query returns no rows.
