@@ -12,7 +12,8 @@ from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
-from promptlake.sources.corpus import PROMPT_COLUMNS, PROMPT_FIELDS
+from promptlake.sources.corpus import PROMPT_COLUMNS, PROMPT_FIELDS, SEMANTIC_FIELDS
+from promptlake.sources.corpus import select_by_role as select_role
 from promptlake.sources.exports import parse_export_lines
 from promptlake.sources.metadata_csv import read_metadata_csv, write_metadata_csv
 
@@ -92,6 +93,11 @@ def rows_at_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.rows_at_positions(inputs(spark, tables_dir))
 
 
+def select_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id and the semantic fields of every raw record: those the input texts are built from."""
+    return select_role(prompts(spark, tables_dir), "semantic")
+
+
 def latest_prompt_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per prompt id: its latest revision and how many rows the id had."""
     latest = latest_revisions(prompts(spark, tables_dir), with_row_count=True)
@@ -482,3 +488,7 @@ STREAM_INGEST_PROMPT_EXPORTS_SQL = f"""
 WITH {_MERGED}
 SELECT id, version, likes, created_at, title, content, category, subcategory, tags, placeholders, language FROM latest
 """
+
+SELECT_BY_ROLE_SQL = f"""
+SELECT id, {", ".join(SEMANTIC_FIELDS)} FROM prompts
+"""
