@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from promptlake.functions.timestamps import utc_date
 from promptlake.operators import requests as rq
-from promptlake.runtime import materialize
+from promptlake.runtime import materialize, session_setting
 
 # How far behind the newest arrival a retry may still arrive.
 RETRY_ALLOWANCE = "48 hours"
@@ -39,11 +39,13 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def answer_stream(stream: DataFrame, documents: DataFrame, results_dir: str, checkpoint_dir: str,
-                  *, available_now: bool = True):
+                  *, available_now: bool = True, state_partitions: int | None = None):
     """Answer each request once, appending (request_id, rank, id, score) per micro-batch.
 
     `documents` (config, id, embedding, category, tags) is computed once and
-    checkpointed before the stream starts.
+    checkpointed before the stream starts.  `state_partitions` fixes how many
+    partitions the deduplication state has; it is recorded in the checkpoint
+    at the first start and kept by every restart.
     """
     docs = materialize(documents)
     fresh = (stream.select(*rq.LOG_COLUMNS)
@@ -51,19 +53,24 @@ def answer_stream(stream: DataFrame, documents: DataFrame, results_dir: str, che
              .dropDuplicatesWithinWatermark(["request_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = rq.answer(rq.dedupe_requests(batch), docs)
+        # The batch's requests are written once, so answering reads them instead of
+        # running the micro-batch plan again for each of its actions.
+        staged = _batch_folder(f"{results_dir}/_requests", batch_id)
+        rq.dedupe_requests(batch).write.mode("overwrite").parquet(staged)
+        answers = rq.answer(batch.sparkSession.read.parquet(staged), docs)
         answers.write.mode("overwrite").parquet(_batch_folder(results_dir, batch_id))
 
     writer = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, stream.sparkSession, state_partitions)
 
 
 def read_answers(spark: SparkSession, results_dir: str) -> DataFrame:
     return spark.read.parquet(results_dir).select("request_id", "rank", "id", "score")
 
 
-def daily_counts_stream(stream: DataFrame, updates_dir: str, checkpoint_dir: str, *, available_now: bool = True):
+def daily_counts_stream(stream: DataFrame, updates_dir: str, checkpoint_dir: str, *, available_now: bool = True,
+                        state_partitions: int | None = None):
     """Requests per UTC issue day and normalised query, as a changelog of updated counts.
 
     Counts are kept in streaming state per one-day window of issue time; the
@@ -84,7 +91,14 @@ def daily_counts_stream(stream: DataFrame, updates_dir: str, checkpoint_dir: str
     writer = (counted.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, stream.sparkSession, state_partitions)
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a stream whose stateful operators get `state_partitions` partitions when given."""
+    with session_setting(spark, "spark.sql.shuffle.partitions",
+                         None if state_partitions is None else str(state_partitions)):
+        return writer.start()
 
 
 def read_daily_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
