@@ -74,6 +74,8 @@ def test_export_stream_matches_merge(spark, tables):
     got = se.current_corpus(spark, prompts(spark, tables), f"{root}/log")
     expected = corpus_jobs.merge_exports_into_corpus(spark, tables)
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    snapshot = se.compact_corpus(spark, prompts(spark, tables), f"{root}/log", f"{root}/snapshot")
+    assert sorted(snapshot.select(*got.columns).collect()) == sorted(got.collect())
     quarantined = se.read_quarantine(spark, f"{root}/q").count()
     _, batch_quarantine = corpus_jobs._export_records(spark, tables)
     assert quarantined == batch_quarantine.count()
