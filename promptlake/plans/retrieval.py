@@ -68,10 +68,16 @@ def compare_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, tables_dir: str, out: str | None = None):
+    """Build the cell index; with `out`, write the centroids and the records laid out by cell.
+
+    The written records keep each record's own vector next to its cell, so a
+    search of the written index scores exactly what exact search scores.
+    """
     records, centroids, converged = ivf.build_ivf(collection_vectors(spark, tables_dir).select("config", "id", "embedding"))
     if out is not None:
-        write_and_read(centroids, f"{out}/centroids")
-        laid_out = records.repartitionByRange("config", "cell", "id").sortWithinPartitions("config", "cell", "id")
+        centroids = write_and_read(centroids, f"{out}/centroids")
+        laid_out = (materialize(_scored_records(spark, tables_dir, records))
+                    .repartitionByRange("config", "cell", "id").sortWithinPartitions("config", "cell", "id"))
         records = write_and_read(laid_out, f"{out}/records", partition_by=["config"])
     return records, centroids, converged
 
@@ -99,10 +105,10 @@ def _cells(centroids: DataFrame) -> dict:
 
 
 def approximate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 per evaluation query probing only the cells nearest the query."""
+    """Top 10 per evaluation query, reading and scoring only the cells nearest each query."""
     records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     probes = {g: ivf.default_probes(n) for g, n in _cells(centroids).items()}
-    return _approx(_scored_records(spark, tables_dir, records), centroids, _queries(spark, tables_dir), probes)
+    return ivf.search_probed_cells(records, centroids, _queries(spark, tables_dir), probes, dim=EMBEDDING_DIM)
 
 
 def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,16 @@ def test_probing_every_cell_equals_exact_search_on_tables(spark, tables):
     full = rt._approx(rt._scored_records(spark, tables, records), centroids, rt._queries(spark, tables),
                       rt._cells(centroids))
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
+
+
+def test_written_index_search_reads_probed_cells(spark, tables):
+    from promptlake.plans import retrieval as rt
+    from promptlake.runtime import fresh_dir
+
+    records, centroids, _ = rt._index(spark, tables, fresh_dir(spark, "index-test"))
+    cells = rt._cells(centroids)
+    full = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables), cells, dim=384)
+    assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
+    one = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables).limit(1),
+                                  {g: 1 for g in cells}, dim=384)
+    assert one.count() <= 10
