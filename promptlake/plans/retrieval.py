@@ -94,12 +94,6 @@ def _scored_records(spark: SparkSession, tables_dir: str, records: DataFrame) ->
     return collection_vectors(spark, tables_dir).select("config", "id", "embedding").join(cells, ["config", "id"])
 
 
-def _approx(scored: DataFrame, centroids: DataFrame, queries: DataFrame, probes: dict) -> DataFrame:
-    """Cell-probing top 10 per query: only records of the query's probed cells are scored."""
-    q = ivf.with_probe_cells(queries, centroids, probes)
-    return sr.search_top_k(scored, q, with_cells=True, dim=EMBEDDING_DIM)
-
-
 def _cells(centroids: DataFrame) -> dict:
     return {r["config"]: r["n"] for r in centroids.groupBy("config").agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -123,7 +117,8 @@ def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in sorted(set().union(*per_config.values())):
         valid = [g for g, wanted in per_config.items() if p in wanted]
         probes = {g: p for g in valid}
-        run = _approx(scored, centroids, queries.where(F.col("config").isin(valid)), probes)
+        run = ivf.search_probed_cells(scored, centroids, queries.where(F.col("config").isin(valid)), probes,
+                                      dim=EMBEDDING_DIM)
         run = run.withColumn("n_probe", F.lit(p).cast("bigint"))
         r = ivf.recall_at_k(run, exact.where(F.col("config").isin(valid)), ["config", "n_probe"])
         results = r if results is None else results.unionByName(r)

@@ -71,8 +71,8 @@ def test_probing_every_cell_equals_exact_search_on_tables(spark, tables):
 
     records, centroids, converged = rt._index(spark, tables)
     assert converged
-    full = rt._approx(rt._scored_records(spark, tables, records), centroids, rt._queries(spark, tables),
-                      rt._cells(centroids))
+    full = ivf.search_probed_cells(rt._scored_records(spark, tables, records), centroids, rt._queries(spark, tables),
+                                   rt._cells(centroids), dim=384)
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
 
 
