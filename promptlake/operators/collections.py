@@ -74,6 +74,7 @@ def create_collection(records: DataFrame, path: str, dim: int | None = None) ->
 
 
 def open_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the collection stored at `path`."""
     return spark.read.parquet(path).select(*RECORD_COLUMNS)
 
 

@@ -163,10 +163,12 @@ def top_list_elements(df: DataFrame, column: str, n: int, value_name: str) -> Da
 
 
 def top_placeholders(df: DataFrame, n: int = 30) -> DataFrame:
+    """The `n` most frequent declared placeholder names."""
     return top_list_elements(df, "placeholders", n, "placeholder")
 
 
 def top_tags(df: DataFrame, n: int = 50) -> DataFrame:
+    """The `n` most frequent tags, every tag of a record counted."""
     return top_list_elements(df, "tags", n, "tag")
 
 

@@ -26,18 +26,22 @@ STORED_MODEL = "encoder-small-v1"
 
 
 def prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw prompt records, the 20 declared columns in order."""
     return read_table(spark, tables_dir, "prompts").select(*PROMPT_COLUMNS)
 
 
 def latest_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per prompt id: its latest revision."""
     return latest_revisions(prompts(spark, tables_dir))
 
 
 def inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both embedding input texts of every latest record, with the fields the collections keep."""
     return embedding_inputs(latest_prompts(spark, tables_dir))
 
 
 def stored_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored encoder output, every row as written."""
     return read_table(spark, tables_dir, "prompt_vectors")
 
 

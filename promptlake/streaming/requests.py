@@ -66,6 +66,7 @@ def answer_stream(stream: DataFrame, documents: DataFrame, results_dir: str, che
 
 
 def read_answers(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Every answer the stream has written so far."""
     return spark.read.parquet(results_dir).select("request_id", "rank", "id", "score")
 
 
