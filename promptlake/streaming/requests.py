@@ -71,16 +71,21 @@ def read_answers(spark: SparkSession, results_dir: str) -> DataFrame:
 
 
 def daily_counts_stream(stream: DataFrame, updates_dir: str, checkpoint_dir: str, *, available_now: bool = True,
-                        state_partitions: int | None = None):
+                        state_partitions: int | None = None, lateness: str | None = LATENESS_ALLOWANCE):
     """Requests per UTC issue day and normalised query, as a changelog of updated counts.
 
-    Counts are kept in streaming state per one-day window of issue time; the
-    watermark allowance exceeds the log's largest arrival delay, so no request
-    is dropped, and windows older than it are evicted from state.
+    Counts are kept in streaming state per one-day window of issue time.  With
+    a `lateness` allowance above the log's largest arrival delay no request is
+    dropped, and windows and request ids older than it leave the state.  With
+    `lateness=None` there is no watermark: every request counts however late
+    it arrives, and the state keeps every request id and window.
     """
-    counted = (stream.select(*rq.LOG_COLUMNS)
-               .withWatermark("issued_at", LATENESS_ALLOWANCE)
-               .dropDuplicatesWithinWatermark(["request_id"])
+    requests = stream.select(*rq.LOG_COLUMNS)
+    if lateness is None:
+        deduped = requests.dropDuplicates(["request_id"])
+    else:
+        deduped = requests.withWatermark("issued_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    counted = (deduped
                .withColumn("query", F.coalesce(rq.normalized_query("query_text"), F.lit("")))
                .groupBy(F.window("issued_at", "1 day").alias("w"), "query")
                .agg(F.count(F.lit(1)).alias("requests")))

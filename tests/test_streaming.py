@@ -80,3 +80,26 @@ def test_export_stream_matches_merge(spark, tables):
     _, batch_quarantine = corpus_jobs._export_records(spark, tables)
     assert quarantined == batch_quarantine.count()
     assert latest_revisions(got).count() == got.count()
+
+
+def test_daily_counts_lateness_allowance(spark):
+    import datetime as dt
+
+    schema = ("request_id long, session_id long, issued_at timestamp, received_at timestamp, query_text string, "
+              "config string, top_k int, filter_category string, filter_tag string")
+    # Made-up requests: the third arrives ten days after it was issued, in a later file.
+    early = [(1, 1, dt.datetime(2026, 1, 20, 9), dt.datetime(2026, 1, 20, 9), "A", "config_a", 5, None, None),
+             (2, 1, dt.datetime(2026, 1, 20, 10), dt.datetime(2026, 1, 20, 10), "a ", "config_a", 5, None, None)]
+    late = [(3, 1, dt.datetime(2026, 1, 10, 8), dt.datetime(2026, 1, 20, 11), "b", "config_a", 5, None, None),
+            (1, 1, dt.datetime(2026, 1, 20, 9), dt.datetime(2026, 1, 20, 9), "A", "config_a", 5, None, None)]
+    for lateness, expected in (("72 hours", {("2026-01-20", "a"): 2}),
+                               (None, {("2026-01-20", "a"): 2, ("2026-01-10", "b"): 1})):
+        root = f"{work_root(spark)}/stream-test/{uuid.uuid4().hex}"
+        struct = spark.createDataFrame(early, schema).schema
+        for part, rows in enumerate((early, late)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/part={part}")
+            stream = sq.read_request_stream(spark, f"{root}/in", struct)
+            sq.daily_counts_stream(stream, f"{root}/updates", f"{root}/ck", lateness=lateness,
+                                   state_partitions=2).awaitTermination()
+        got = {(r.day.isoformat(), r.query): r.requests for r in sq.read_daily_counts(spark, f"{root}/updates").collect()}
+        assert got == expected, lateness
