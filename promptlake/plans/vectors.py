@@ -169,9 +169,10 @@ ids AS (SELECT model, config, count_if(valid) AS valid_ids,
                (SELECT count(*) FROM p) - count_if(valid AND id IN (SELECT id FROM p)) AS missing_ids
         FROM per_id GROUP BY model, config),
 d AS (SELECT model, config, count(*) AS n FROM (SELECT DISTINCT * FROM prompt_vectors) GROUP BY model, config),
-a AS (SELECT model, config, count(*) AS rows, count_if(problem = 'null') AS null_vectors,
-             count_if(problem = 'wrong_dimension') AS wrong_dimension, count_if(problem = 'non_finite') AS non_finite,
-             count_if(problem = 'zero') AS zero_vectors,
+a AS (SELECT model, config, count(*) AS rows, count_if(coalesce(problem = 'null', false)) AS null_vectors,
+             count_if(coalesce(problem = 'wrong_dimension', false)) AS wrong_dimension,
+             count_if(coalesce(problem = 'non_finite', false)) AS non_finite,
+             count_if(coalesce(problem = 'zero', false)) AS zero_vectors,
              min(CASE WHEN problem IS NULL THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END) AS min_norm,
              max(CASE WHEN problem IS NULL THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END) AS max_norm
       FROM t GROUP BY model, config)
