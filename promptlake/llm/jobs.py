@@ -6,16 +6,19 @@ digest of its result: ids, sizes, marks and scores instead of full texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlake.llm.columns import text_or_empty, word_count
 from promptlake.llm.exact_dedup import mark_duplicates
 from promptlake.llm.mixing import mix_sources
+from promptlake.llm.quality import train_quality_score
 from promptlake.llm.sharding import shuffle_into_shards
 from promptlake.runtime import read_table
 
 SHARDS = 8
+# Documents below this score count as low quality.
+MIN_QUALITY = 0.3
 # Sources take these weights in turn and share 150% of all words; no document is taken more than twice.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -43,3 +46,17 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mix_sources(docs, "doc_id", "source", word_count(F.col("text")), weights=MIX_WEIGHTS, share=MIX_SHARE,
                         cap=MIX_CAP)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out(F.col("doc_id")))
+    score = train_quality_score(docs, "doc_id", "text", labels, "quality")
+    return (docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int")))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """Documents whose labels are kept for measuring the classifier."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
