@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from promptlake.llm.columns import text_or_empty, word_count
 from promptlake.llm.exact_dedup import mark_duplicates
 from promptlake.llm.mixing import mix_sources
+from promptlake.llm.packing import pack_documents
 from promptlake.llm.quality import train_quality_score
 from promptlake.llm.sharding import shuffle_into_shards
+from promptlake.llm.simhash import near_duplicates
 from promptlake.runtime import read_table
 
 SHARDS = 8
+# Words per training window.
+WINDOW_WORDS = 2048
+# SimHash: words per shingle, and bits in which near copies may differ.
+SHINGLE_WORDS = 3
+MAX_BITS = 3
 # Documents below this score count as low quality.
 MIN_QUALITY = 0.3
 # Sources take these weights in turn and share 150% of all words; no document is taken more than twice.
@@ -51,12 +58,36 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out(F.col("doc_id")))
-    score = train_quality_score(docs, "doc_id", "text", labels, "quality")
+    score = train_quality_score(docs, "doc_id", "text", quality_labels(spark, tables_dir), "quality")
     return (docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int")))
 
 
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled documents that the classifier may learn from."""
+    return read_table(spark, tables_dir, "labels").where(~_held_out(F.col("doc_id")))
+
+
 def _held_out(doc_id: Column) -> Column:
     """Documents whose labels are kept for measuring the classifier."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint and the near-duplicate component of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    marked = near_duplicates(docs, "doc_id", "text", shingle_words=SHINGLE_WORDS, max_distance=MAX_BITS,
+                             columns=["doc_id"])
+    return marked.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def pack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training windows that hold the corpus: which words of which document lie where."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pack_texts(docs)
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Pack documents into windows, equal texts forming the duplicate clusters."""
+    text = text_or_empty(F.col("text"))
+    return pack_documents(docs, "doc_id", word_count(text), F.col("source"), F.xxhash64(text), WINDOW_WORDS)
