@@ -14,6 +14,7 @@ from promptlake.llm.exact_dedup import mark_duplicates
 from promptlake.llm.mixing import mix_sources
 from promptlake.llm.packing import pack_documents
 from promptlake.llm.quality import train_quality_score
+from promptlake.llm.repeated_passages import remove_repeated_passages
 from promptlake.llm.sharding import shuffle_into_shards
 from promptlake.llm.simhash import near_duplicates
 from promptlake.runtime import read_table
@@ -91,3 +92,9 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents into windows, equal texts forming the duplicate clusters."""
     text = text_or_empty(F.col("text"))
     return pack_documents(docs, "doc_id", word_count(text), F.col("source"), F.xxhash64(text), WINDOW_WORDS)
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has, and how many sentences that removed."""
+    docs = read_table(spark, tables_dir, "documents")
+    return remove_repeated_passages(docs, "doc_id", "text").select("doc_id", "text", "removed_sentences")
