@@ -17,7 +17,8 @@ from promptlake.llm.quality import train_quality_score
 from promptlake.llm.repeated_passages import remove_repeated_passages
 from promptlake.llm.sharding import shuffle_into_shards
 from promptlake.llm.simhash import near_duplicates
-from promptlake.runtime import read_table
+from promptlake.llm.warc import assemble_captures, metadata_field, read_warc_records, write_warc
+from promptlake.runtime import fresh_dir, read_table
 
 SHARDS = 8
 # Words per training window.
@@ -98,3 +99,13 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has, and how many sentences that removed."""
     docs = read_table(spark, tables_dir, "documents")
     return remove_repeated_passages(docs, "doc_id", "text").select("doc_id", "text", "removed_sentences")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's capture as read back from the WARC archives that the pages were written to."""
+    path = fresh_dir(spark, "warc")
+    write_warc(read_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
+    captures = assemble_captures(read_warc_records(spark, path))
+    return captures.select(metadata_field("page-id").cast("long").alias("page_id"), "response.payload_bytes",
+                           "response.payload_digest", F.col("response.type").alias("record_type"),
+                           metadata_field("refers-to-page-id").cast("long").alias("refers_to"))
