@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from promptlake.llm.columns import text_or_empty, word_count
 from promptlake.llm.exact_dedup import mark_duplicates
+from promptlake.llm.inner_product import top_inner_products
 from promptlake.llm.mixing import mix_sources
 from promptlake.llm.packing import pack_documents
 from promptlake.llm.quality import train_quality_score
@@ -109,3 +110,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return captures.select(metadata_field("page-id").cast("long").alias("page_id"), "response.payload_bytes",
                            "response.payload_digest", F.col("response.type").alias("record_type"),
                            metadata_field("refers-to-page-id").cast("long").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others, by exact inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_inner_products(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)
