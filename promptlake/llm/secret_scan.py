@@ -47,8 +47,8 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
                                        F.array_append(so_far["ends"], so_far["end"] + F.length(piece)).alias("ends")))
     following = F.transform(F.slice("pieces", 2, F.greatest(F.size("pieces"), F.lit(1))),
                             lambda piece: F.substring(piece, 1, CONTEXT_CHARS))
-    found = (docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), pieces.alias("pieces"))
-             .where(F.size("pieces") > 1)
+    # Most texts hold no candidate; a plain search passes over them quickly.
+    found = (docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), pieces.alias("pieces"))
              .select("id", "path", F.inline(F.arrays_zip(F.col("pieces").alias("piece"),
                                                          lengths["ends"].alias("end"), following.alias("after"))))
              .withColumn("candidate", F.regexp_extract("piece", rf"{CANDIDATE}\z", 0))
