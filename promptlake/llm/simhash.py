@@ -91,8 +91,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, segments: int
                      F.col("b").bitwiseAND(F.col("part.inside")).alias("value")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     once = ~F.col("same") | (F.col("a") < F.col("b"))
-    return (looked_up.alias("l").join(table.alias("t"), (F.col("l.segment") == F.col("t.segment"))
-                                      & (F.col("l.value") == F.col("t.value")) & near & once)
+    # Both sides outgrow what their source's size suggests, so neither may be broadcast.
+    return (looked_up.alias("l").hint("merge").join(table.alias("t"), (F.col("l.segment") == F.col("t.segment"))
+                                                    & (F.col("l.value") == F.col("t.value")) & near & once)
             .select("a", "b"))
 
 
