@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        # Read back from a table, the roots get a shuffle of their own, and Spark can split a hot node in the join.
+        least = write_and_read(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")),
+                               fresh_dir(spark, "components"))
         large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .distinct())
         least = large.groupBy("a").agg(F.min("b").alias("root"))

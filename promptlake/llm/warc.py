@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlake.llm.columns import text_or_empty
+from promptlake.runtime import fresh_dir, write_and_read
 
 CRLF = "\r\n"
 # Uncompressed bytes per archive file: a reader holds one file at a time.
@@ -84,6 +85,8 @@ def write_warc(pages: DataFrame, path: str, id_col: str, url_col: str, payload_c
     shared = (rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
               .agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("captures"))
               .where("captures > 1").select("digest", "holder"))
+    # Read back from a table, this side gets a shuffle of its own, and Spark can split a hot payload in the join.
+    shared = write_and_read(shared, fresh_dir(pages.sparkSession, "shared_payloads"))
     rows = rows.join(shared, "digest", "left")
     revisits = F.col("holder").isNotNull() & ~F.col("id").eqNullSafe(F.col("holder"))
 
