@@ -102,6 +102,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, *, min
         fresh_dir(spark, "passage_spans"))
     repeated = (found.groupBy("span").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("times"))
                 .where("times > 1").select("span", "owner"))
+    # Read back from a table, this side gets a shuffle of its own, and Spark can split a hot span in the join.
+    repeated = write_and_read(repeated, fresh_dir(spark, "repeated_spans"))
     later = found.join(repeated, "span").where(F.col("again") | ~F.col("id").eqNullSafe(F.col("owner")))
     # A document's cuts are bounded by its own number of sentences, repeated rows giving equal ones.
     cut = (later.select("row", "first", "count").distinct().groupBy(F.col("row").alias(row))
