@@ -106,7 +106,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's capture as read back from the WARC archives that the pages were written to."""
     path = fresh_dir(spark, "warc")
     write_warc(read_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
-    captures = assemble_captures(read_warc_records(spark, path))
+    captures = assemble_captures(read_warc_records(spark, path).drop("payload"))
     return captures.select(metadata_field("page-id").cast("long").alias("page_id"), "response.payload_bytes",
                            "response.payload_digest", F.col("response.type").alias("record_type"),
                            metadata_field("refers-to-page-id").cast("long").alias("refers_to"))

@@ -172,13 +172,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: `response`, `request` and `metadata`, each a struct of its record.
 
     Requests and metadata join the response or revisit they are concurrent to;
-    a missing one is null, and of repeated ones a single one is taken.
+    a missing one is null, and of repeated ones a single one is taken.  The
+    response has all columns of `records`; a caller that needs no payloads
+    drops that column first, and the join then moves none.
     """
     response = records.where("type IN ('response', 'revisit')").select(
-        "record_id", F.struct(*(c for c in RECORD_COLUMNS if c != "concurrent_to")).alias("response"))
+        "record_id", F.struct(*(c for c in records.columns if c != "concurrent_to")).alias("response"))
 
     def side(kind: str) -> DataFrame:
-        fields = F.struct("record_id", "target_uri", "headers", F.decode("payload", "UTF-8").alias("payload"))
+        fields = F.struct("record_id", "target_uri", "headers")
         return (records.where((F.col("type") == kind) & F.col("concurrent_to").isNotNull())
                 .groupBy(F.col("concurrent_to").alias("record_id")).agg(F.max(fields).alias(kind)))
 
