@@ -38,10 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source contributes its share of words."""
-    mixed = mix_sources(docs, "doc_id", "source", word_count(F.col("text")), weights=jobs.MIX_WEIGHTS,
+    # Whole rows travel in one column, so no input column can clash with what the mix adds.
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    mixed = mix_sources(rows, "doc_id", "source", word_count(F.col("row.text")), weights=jobs.MIX_WEIGHTS,
                         share=jobs.MIX_SHARE, cap=jobs.MIX_CAP)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.select(*docs.columns, copies.alias("_copy")).select(*docs.columns)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def pack_into_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,8 +63,11 @@ def build_text_index(docs: DataFrame, id_col: str, text_col: str, *, bucket_entr
     directory = spark.createDataFrame(list(enumerate(split_directory(fill, bits, bucket_entries))),
                                       "slot long, bucket int")
     index = entries.join(directory, "slot").drop("slot")
-    return write_and_read(index.repartition("bucket").sortWithinPartitions("bucket", "key"),
-                          fresh_dir(spark, "text_index"), partition_by=["bucket"])
+    path = fresh_dir(spark, "text_index")
+    (index.repartition("bucket").sortWithinPartitions("bucket", "key")
+     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+    # An index without entries has no files to read a schema from.
+    return spark.read.schema(index.schema).parquet(path)
 
 
 def mark_duplicates(docs: DataFrame, id_col: str, text_col: str, *, bucket_entries: int = BUCKET_ENTRIES,
@@ -91,5 +94,7 @@ def mark_duplicates(docs: DataFrame, id_col: str, text_col: str, *, bucket_entri
 
 def drop_duplicates(docs: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
     """One row of `docs` per distinct text, the one with the largest id, with the columns of `docs`."""
-    marked = mark_duplicates(docs, id_col, text_col, **options)
-    return marked.where("kept").dropDuplicates(["text_sha256"]).select(*docs.columns)
+    # Whole rows travel in one column, so no input column can clash with a mark.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    marked = mark_duplicates(rows, "id", "text", **options)
+    return marked.where("kept").dropDuplicates(["text_sha256"]).select("row.*")

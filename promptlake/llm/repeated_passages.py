@@ -35,24 +35,31 @@ def split_sentences(text: str) -> list[str]:
 
 
 def spans(sentences: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
-    """(first sentence, sentences, hash) of the shortest long enough span from every sentence on.
+    """(first sentence, sentences, hash) of every span.
 
+    Spans are the shortest long enough run from every sentence on and the
+    shortest one up to every sentence, so they cover a passage to both its ends.
     White space within a span does not matter for its hash.
     """
     plain = [sentence.split() for sentence in sentences]
     joined = " ".join(" ".join(words) for words in plain if words)
     words = list(accumulate(map(len, plain), initial=0))
     begins = list(accumulate((sum(map(len, w)) + len(w) for w in plain), initial=0))
-    found, end = [], 0
-    for first in range(len(sentences) - min_sentences + 1):
-        end = max(end, first + min_sentences)
-        while end < len(sentences) and words[end] - words[first] < min_words:
+    runs, first, end = set(), 0, 0
+    for start in range(len(sentences) - min_sentences + 1):
+        end = max(end, start + min_sentences)
+        while end < len(sentences) and words[end] - words[start] < min_words:
             end += 1
-        if words[end] - words[first] < min_words:
+        if words[end] - words[start] < min_words:
             break
-        digest = xxhash.xxh64_intdigest(joined[begins[first]:begins[end] - 1])
-        found.append((first, end - first, digest - (1 << 63)))
-    return found
+        runs.add((start, end))
+    for stop in range(min_sentences, len(sentences) + 1):
+        while first + 1 <= stop - min_sentences and words[stop] - words[first + 1] >= min_words:
+            first += 1
+        if words[stop] - words[first] >= min_words:
+            runs.add((first, stop))
+    return [(start, end - start, xxhash.xxh64_intdigest(joined[begins[start]:begins[end] - 1]) - (1 << 63))
+            for start, end in sorted(runs)]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, *, min_sentences: int = MIN_SENTENCES,

@@ -128,8 +128,10 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, *, shingle_word
 
 def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
     """One row of `docs` per component of near-duplicates, the one with the smallest id."""
-    marked = near_duplicates(docs, id_col, text_col, **options)
-    first = marked.where(F.col(id_col).eqNullSafe(F.col("component_id")))
+    # Whole rows travel in one column, so no input column can clash with a result.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    marked = near_duplicates(rows, "id", "text", columns=["id", "row"], **options)
+    first = marked.where(F.col("id").eqNullSafe(F.col("component_id")))
     # Ids can repeat, and a component of null ids has no smallest one.
     group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("#"), F.col("fingerprint")))
-    return first.withColumn("_group", group).dropDuplicates(["_group"]).select(*docs.columns)
+    return first.withColumn("group", group).dropDuplicates(["group"]).select("row.*")
