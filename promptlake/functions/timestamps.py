@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # to six digits, then Z or +00:00.
 ISO_UTC_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.([0-9]{1,6}))?(Z|\+00:00)$"
+    r"(\.([0-9]{1,6}))?(Z|\+00:00)\z"
 )
 
 

@@ -485,5 +485,6 @@ def hits_with_records(hits: DataFrame, collections: DataFrame, preview_chars: in
         F.col("metadata.subcategory").alias("subcategory"), F.col("metadata.tags").alias("tags"),
         tx.text_preview("document", preview_chars).alias("preview"),
     )
-    return hits.join(recs, ["config", "id"], "left").select(
+    # Every hit has a record; an inner join lets the few hits be the broadcast side.
+    return hits.join(recs, ["config", "id"]).select(
         "config", "query_id", "rank", "id", "score", "title", "category", "subcategory", "tags", "preview")

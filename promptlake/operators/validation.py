@@ -16,12 +16,13 @@ from promptlake.sources.corpus import COUNT_COLUMNS
 
 # The allowed difficulty levels, exact case.
 DIFFICULTY_LEVELS = ["beginner", "intermediate", "advanced", "expert"]
+# Patterns end in \z, since $ also matches before a final line break.
 # Lowercase words joined by single hyphens: the form of categories and subcategories.
-LABEL_PATTERN = r"^[a-z0-9]+(-[a-z0-9]+)*$"
+LABEL_PATTERN = r"^[a-z0-9]+(-[a-z0-9]+)*\z"
 # pk_ and at least five ASCII digits.
-ID_PATTERN = r"^pk_[0-9]{5,}$"
+ID_PATTERN = r"^pk_[0-9]{5,}\z"
 # Two lowercase ASCII letters (ISO 639-1).
-LANGUAGE_PATTERN = r"^[a-z]{2}$"
+LANGUAGE_PATTERN = r"^[a-z]{2}\z"
 MIN_TAGS, MAX_TAGS = 2, 8
 
 

@@ -57,7 +57,8 @@ def validate_vectors(vectors: DataFrame, prompt_ids: DataFrame, dim: int = EMBED
         F.min(F.when(F.col("_problem").isNull(), vx.norm("embedding"))).alias("min_norm"),
         F.max(F.when(F.col("_problem").isNull(), vx.norm("embedding"))).alias("max_norm"),
     )
-    distinct_rows = vectors.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    # One encoding run writes an id once, so its key tells repeats and the vectors need not be compared.
+    distinct_rows = vectors.select(*keys, "id", "encoded_at").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
     known = prompt_ids.select("id").distinct().withColumn("_known", F.lit(True))
     per_id = (tagged.groupBy(*keys, "id").agg(F.max(F.col("_problem").isNull()).alias("_valid"))
               .join(known, "id", "left"))

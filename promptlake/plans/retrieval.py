@@ -73,18 +73,18 @@ def _index(spark: SparkSession, tables_dir: str, out: str | None = None):
     The written records keep each record's own vector next to its cell, so a
     search of the written index scores exactly what exact search scores.
     """
-    records, centroids, converged = ivf.build_ivf(collection_vectors(spark, tables_dir).select("config", "id", "embedding"))
+    records, centroids = ivf.build_ivf(collection_vectors(spark, tables_dir).select("config", "id", "embedding"))
     if out is not None:
         centroids = write_and_read(centroids, f"{out}/centroids")
         laid_out = (materialize(_scored_records(spark, tables_dir, records))
                     .repartitionByRange("config", "cell", "id").sortWithinPartitions("config", "cell", "id"))
         records = write_and_read(laid_out, f"{out}/records", partition_by=["config"])
-    return records, centroids, converged
+    return records, centroids
 
 
 def build_ivf_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means cells per collection; writes centroids and the records laid out by cell."""
-    records, _, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
+    records, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     return records.select("config", "id", "cell")
 
 
@@ -100,14 +100,14 @@ def _cells(centroids: DataFrame) -> dict:
 
 def approximate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query, reading and scoring only the cells nearest each query."""
-    records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
+    records, centroids = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     probes = {g: ivf.default_probes(n) for g, n in _cells(centroids).items()}
     return ivf.search_probed_cells(records, centroids, _queries(spark, tables_dir), probes, dim=EMBEDDING_DIM)
 
 
 def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall of the cell-probing top 10 against the exact top 10 for 1, 2, 4, 8 and all probes."""
-    records, centroids, _ = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
+    records, centroids = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     cells = _cells(centroids)
     queries = _queries(spark, tables_dir)
     exact = materialize(cosine_top_k(spark, tables_dir))

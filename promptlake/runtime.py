@@ -77,3 +77,11 @@ def session_setting(spark: SparkSession, key: str, value: str | None):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds the table `name`: a folder and, if the table is one file, its name in there."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, None) if fs.getFileStatus(p).isDirectory() else (tables_dir, f"{name}.parquet")

@@ -32,6 +32,19 @@ def _field(v: Column, name: str, sql_type: str) -> Column:
     return F.when(kind.isin(*_JSON_TYPES[sql_type]), typed).alias(name)
 
 
+def _whole_line(line: str) -> Column:
+    """The one JSON value that a whole line holds, else null.
+
+    The parser stops after the first value and ignores what follows.  What
+    follows breaks at least one of two frames around the line: an object
+    whose last field it hides, or a list to which it adds an element.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"line":'), F.col(line), F.lit(',"end":1}')))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    whole = F.try_variant_get(framed, "$.end", "int").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split export lines into (records, quarantine).
 
@@ -41,7 +54,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and the reason.
     """
     distinct_lines = lines.select(*LINE_KEYS, "line").dropDuplicates(LINE_KEYS)
-    parsed = distinct_lines.withColumn("_v", F.try_parse_json(F.col("line")))
+    parsed = distinct_lines.withColumn("_v", _whole_line("line"))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     fields = [_field(v, name, t.simpleString()) for name, t in PROMPT_FIELDS]

@@ -4,9 +4,8 @@ Both jobs read the request log as a file stream and keep their progress in a
 checkpoint folder.  Their sinks are idempotent per micro-batch: each batch
 writes its own folder named by batch id, replacing whatever an interrupted
 run of the same batch left, so a stop and restart neither loses nor repeats
-output.  Retries repeat the whole row, arrival time included, so
-deduplicating within a watermark on arrival time drops every retry while the
-state stays bounded by the allowance.
+output.  There is no watermark: a request counts and is answered however late
+it arrives, so the state keeps every request id (one long each).
 """
 
 from __future__ import annotations
@@ -18,12 +17,6 @@ from promptlake.functions.timestamps import utc_date
 from promptlake.operators import requests as rq
 from promptlake.runtime import materialize, session_setting
 
-# How far behind the newest arrival a retry may still arrive.
-RETRY_ALLOWANCE = "48 hours"
-# How far an issue time may trail the newest issue time seen; the log's
-# requests arrive at most about 48 hours after they were issued.
-LATENESS_ALLOWANCE = "72 hours"
-
 
 def read_request_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
                         files_per_batch: int = 1) -> DataFrame:
@@ -49,8 +42,7 @@ def answer_stream(stream: DataFrame, documents: DataFrame, results_dir: str, che
     """
     docs = materialize(documents)
     fresh = (stream.select(*rq.LOG_COLUMNS)
-             .withWatermark("received_at", RETRY_ALLOWANCE)
-             .dropDuplicatesWithinWatermark(["request_id"]))
+             .dropDuplicates(["request_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch's requests are written once, so answering reads them instead of
@@ -71,21 +63,13 @@ def read_answers(spark: SparkSession, results_dir: str) -> DataFrame:
 
 
 def daily_counts_stream(stream: DataFrame, updates_dir: str, checkpoint_dir: str, *, available_now: bool = True,
-                        state_partitions: int | None = None, lateness: str | None = LATENESS_ALLOWANCE):
+                        state_partitions: int | None = None):
     """Requests per UTC issue day and normalised query, as a changelog of updated counts.
 
-    Counts are kept in streaming state per one-day window of issue time.  With
-    a `lateness` allowance above the log's largest arrival delay no request is
-    dropped, and windows and request ids older than it leave the state.  With
-    `lateness=None` there is no watermark: every request counts however late
-    it arrives, and the state keeps every request id and window.
+    Counts are kept in streaming state per one-day window of issue time.
+    Every request counts once, however late it arrives.
     """
-    requests = stream.select(*rq.LOG_COLUMNS)
-    if lateness is None:
-        deduped = requests.dropDuplicates(["request_id"])
-    else:
-        deduped = requests.withWatermark("issued_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    counted = (deduped
+    counted = (stream.select(*rq.LOG_COLUMNS).dropDuplicates(["request_id"])
                .withColumn("query", F.coalesce(rq.normalized_query("query_text"), F.lit("")))
                .groupBy(F.window("issued_at", "1 day").alias("w"), "query")
                .agg(F.count(F.lit(1)).alias("requests")))

@@ -31,3 +31,13 @@ def test_parse_export_lines(spark):
     assert (two.views, two.tags, two.likes, two.placeholders, two.version) == (None, None, None, None, None)
     bad = sorted((r.export_file, r.line_no) for r in quarantine.collect())
     assert bad == [("f1", 2), ("f1", 3), ("f2", 0), ("f2", 1), ("f2", 2)]
+
+
+def test_text_around_the_json_value_makes_a_line_unreadable(spark):
+    # Made-up broken lines.
+    lines = ['{"id":"a"}', ' {"id":"b"} ', '{"id":"c"} trailing', '{"id":"d"}{"id":"e"}', '{"id":"f"},{"id":"g"}',
+             '{"id":"h"}} x', '{"id":"i"}] x', '{"id":"j"},"k":1', "", "[1]"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "export_file string, line_no long, line string")
+    records, quarantine = parse_export_lines(table)
+    assert {r.id for r in records.collect()} == {"a", "b"}
+    assert quarantine.count() == 8

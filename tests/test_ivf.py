@@ -22,8 +22,7 @@ def _vectors(spark, n=400, dim=6, seed=11):
 
 
 def test_partition_is_converged(spark):
-    records, centroids, converged = ivf.build_ivf(_vectors(spark))
-    assert converged
+    records, centroids = ivf.build_ivf(_vectors(spark))
     recs = records.toPandas()
     for g, sub in recs.groupby("config"):
         n_cells = ivf.n_cells_for(len(sub))
@@ -37,7 +36,7 @@ def test_partition_is_converged(spark):
 
 def test_probing_every_cell_is_exact(spark):
     vecs = _vectors(spark)
-    records, centroids, _ = ivf.build_ivf(vecs)
+    records, centroids = ivf.build_ivf(vecs)
     qv = vecs.limit(30).select("config", F.monotonically_increasing_id().alias("query_id"), "embedding",
                                F.lit(10).alias("k"))
     cells = {r.config: r.n for r in centroids.groupBy("config").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -69,8 +68,7 @@ def test_chunked_assignment_matches_argmax(monkeypatch):
 def test_probing_every_cell_equals_exact_search_on_tables(spark, tables):
     from promptlake.plans import retrieval as rt
 
-    records, centroids, converged = rt._index(spark, tables)
-    assert converged
+    records, centroids = rt._index(spark, tables)
     full = ivf.search_probed_cells(rt._scored_records(spark, tables, records), centroids, rt._queries(spark, tables),
                                    rt._cells(centroids), dim=384)
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
@@ -80,7 +78,7 @@ def test_written_index_search_reads_probed_cells(spark, tables):
     from promptlake.plans import retrieval as rt
     from promptlake.runtime import fresh_dir
 
-    records, centroids, _ = rt._index(spark, tables, fresh_dir(spark, "index-test"))
+    records, centroids = rt._index(spark, tables, fresh_dir(spark, "index-test"))
     cells = rt._cells(centroids)
     full = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables), cells, dim=384)
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())

@@ -10,6 +10,7 @@ from promptlake.operators import requests as rq
 from promptlake.operators.revisions import latest_revisions
 from promptlake.plans import corpus as corpus_jobs
 from promptlake.plans.tables import hashing_collection_vectors, prompts
+from promptlake.plans import streams
 from promptlake.runtime import read_table, work_root
 from promptlake.streaming import exports as se
 from promptlake.streaming import requests as sq
@@ -82,7 +83,7 @@ def test_export_stream_matches_merge(spark, tables):
     assert latest_revisions(got).count() == got.count()
 
 
-def test_daily_counts_lateness_allowance(spark):
+def test_daily_counts_keep_late_requests(spark):
     import datetime as dt
 
     schema = ("request_id long, session_id long, issued_at timestamp, received_at timestamp, query_text string, "
@@ -92,14 +93,20 @@ def test_daily_counts_lateness_allowance(spark):
              (2, 1, dt.datetime(2026, 1, 20, 10), dt.datetime(2026, 1, 20, 10), "a ", "config_a", 5, None, None)]
     late = [(3, 1, dt.datetime(2026, 1, 10, 8), dt.datetime(2026, 1, 20, 11), "b", "config_a", 5, None, None),
             (1, 1, dt.datetime(2026, 1, 20, 9), dt.datetime(2026, 1, 20, 9), "A", "config_a", 5, None, None)]
-    for lateness, expected in (("72 hours", {("2026-01-20", "a"): 2}),
-                               (None, {("2026-01-20", "a"): 2, ("2026-01-10", "b"): 1})):
-        root = f"{work_root(spark)}/stream-test/{uuid.uuid4().hex}"
-        struct = spark.createDataFrame(early, schema).schema
-        for part, rows in enumerate((early, late)):
-            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/part={part}")
-            stream = sq.read_request_stream(spark, f"{root}/in", struct)
-            sq.daily_counts_stream(stream, f"{root}/updates", f"{root}/ck", lateness=lateness,
-                                   state_partitions=2).awaitTermination()
-        got = {(r.day.isoformat(), r.query): r.requests for r in sq.read_daily_counts(spark, f"{root}/updates").collect()}
-        assert got == expected, lateness
+    root = f"{work_root(spark)}/stream-test/{uuid.uuid4().hex}"
+    struct = spark.createDataFrame(early, schema).schema
+    for part, rows in enumerate((early, late)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/part={part}")
+        stream = sq.read_request_stream(spark, f"{root}/in", struct)
+        sq.daily_counts_stream(stream, f"{root}/updates", f"{root}/ck", state_partitions=2).awaitTermination()
+    got = {(r.day.isoformat(), r.query): r.requests for r in sq.read_daily_counts(spark, f"{root}/updates").collect()}
+    assert got == {("2026-01-20", "a"): 2, ("2026-01-10", "b"): 1}
+
+
+def test_stream_reads_a_table_of_many_files(spark, tables):
+    folder = f"{work_root(spark)}/stream-test/{uuid.uuid4().hex}"
+    log = read_table(spark, tables, "search_requests").limit(3000)
+    # Old and new requests are spread over all files.
+    log.repartition(4, "session_id").write.parquet(f"{folder}/search_requests.parquet")
+    kept = spark.read.parquet(f"{folder}/search_requests.parquet").select("request_id").distinct().count()
+    assert streams.stream_daily_query_counts(spark, folder).agg(F.sum("requests")).first()[0] == kept
