@@ -15,10 +15,12 @@ PARTITION_COLUMNS = ["model", "config"]
 def write_vectors(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write (id, model, config, embedding) rows partitioned by model and config.
 
-    Rows are clustered by partition values first, so each task writes few files.
+    Rows are clustered by partition values first, so each task writes few files;
+    rebalancing splits a partition larger than the advisory partition size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) over several tasks.
     """
     (df.select("id", "model", "config", "embedding")
-       .repartition(*PARTITION_COLUMNS)
+       .hint("rebalance", *PARTITION_COLUMNS)
        .sortWithinPartitions(*PARTITION_COLUMNS, "id")
        .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
 
