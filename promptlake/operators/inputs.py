@@ -26,12 +26,12 @@ def embedding_inputs(latest: DataFrame) -> DataFrame:
     )
 
 
-def inputs_long(inputs: DataFrame) -> DataFrame:
-    """(id, config, text): one row per record and configuration."""
+def inputs_long(inputs: DataFrame, keep: list[str] = []) -> DataFrame:
+    """(id, config, text) and the `keep` columns: one row per record and configuration."""
     pairs = F.array(*[
         F.struct(F.lit(cfg).alias("config"), F.col(col).alias("text")) for cfg, col in INPUT_COLUMNS.items()
     ])
-    return inputs.select("id", F.inline(pairs))
+    return inputs.select("id", *keep, F.inline(pairs))
 
 
 def config_length_stats(inputs: DataFrame) -> DataFrame:

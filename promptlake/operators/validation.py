@@ -77,6 +77,36 @@ def failed_rules(df: DataFrame) -> DataFrame:
     return df.withColumn("failed_rules", broken).withColumn("valid", F.size("failed_rules") == 0)
 
 
+# Columns that a repair may change, in output order.
+REPAIRED_COLUMNS = ["created_at", "category", "subcategory", "tags", "has_placeholders", "placeholders",
+                    "difficulty", "language"]
+_SPACED_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
+_LABEL_SEPARATORS = f"[{tx.WHITESPACE_CLASS}_-]+"
+
+
+def repair_records(df: DataFrame) -> DataFrame:
+    """Records with the values that miss the dictionary's form only by case, spacing or separators put right.
+
+    ``repaired`` names the changed columns.  Placeholders are taken from the
+    content where the declared names differ from those written there.  A
+    valid record stays valid, and repairing twice changes nothing more.
+    """
+    found = tx.extract_placeholders("content")
+    declared = F.sort_array(F.array_distinct("placeholders"))
+    new = {
+        "created_at": F.regexp_replace("created_at", _SPACED_TIMESTAMP, "$1T$2Z"),
+        "category": F.regexp_replace(tx.normalize_label("category"), _LABEL_SEPARATORS, "-"),
+        "subcategory": F.regexp_replace(tx.normalize_label("subcategory"), _LABEL_SEPARATORS, "-"),
+        "tags": F.array_compact(F.transform("tags", lambda t: tx.normalize_label(t))),
+        "has_placeholders": F.size(found) > 0,
+        "placeholders": F.when(declared.eqNullSafe(F.sort_array(found)), F.col("placeholders")).otherwise(found),
+        "difficulty": tx.normalize_label("difficulty"),
+        "language": tx.normalize_label("language"),
+    }
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(new[c]), F.lit(c)) for c in REPAIRED_COLUMNS])
+    return df.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns], F.array_compact(changed).alias("repaired"))
+
+
 def placeholder_consistency(latest: DataFrame) -> DataFrame:
     """Records whose declared placeholders disagree with the ones written in the content."""
     found = tx.extract_placeholders("content")

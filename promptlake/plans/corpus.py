@@ -12,7 +12,7 @@ from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
-from promptlake.sources.corpus import PROMPT_COLUMNS, PROMPT_FIELDS, SEMANTIC_FIELDS
+from promptlake.sources.corpus import METADATA_FIELDS, PROMPT_COLUMNS, PROMPT_FIELDS, SEMANTIC_FIELDS
 from promptlake.sources.corpus import select_by_role as select_role
 from promptlake.sources.exports import parse_export_lines
 from promptlake.sources.metadata_csv import read_metadata_csv, write_metadata_csv
@@ -98,6 +98,13 @@ def select_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_role(prompts(spark, tables_dir), "semantic")
 
 
+def build_ranking_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking and filtering fields of every latest record, written as a table keyed by id."""
+    table = select_role(latest_prompts(spark, tables_dir), "metadata")
+    return write_and_read(table.repartitionByRange("id").sortWithinPartitions("id"),
+                          fresh_dir(spark, "ranking_fields"))
+
+
 def latest_prompt_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per prompt id: its latest revision and how many rows the id had."""
     latest = latest_revisions(prompts(spark, tables_dir), with_row_count=True)
@@ -136,6 +143,16 @@ def quarantine_invalid_prompts(spark: SparkSession, tables_dir: str) -> DataFram
     return checked.select("id", "valid", "failed_rules")
 
 
+def repair_invalid_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest records with their repairable values repaired, split into a clean table and a quarantine."""
+    checked = materialize(vd.failed_rules(vd.repair_records(latest_prompts(spark, tables_dir))))
+    out = fresh_dir(spark, "repaired_prompts")
+    write_and_read(checked.where("valid").select(*PROMPT_COLUMNS).sortWithinPartitions("id"), f"{out}/clean")
+    write_and_read(checked.where("not valid").select(*PROMPT_COLUMNS, "failed_rules").sortWithinPartitions("id"),
+                   f"{out}/quarantine")
+    return checked.select("id", *vd.REPAIRED_COLUMNS, "repaired", "failed_rules")
+
+
 def build_embedding_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both input texts per latest record, written as the metadata table keyed by id."""
     table = inputs(spark, tables_dir).repartitionByRange("id").sortWithinPartitions("id")
@@ -489,6 +506,11 @@ WITH {_MERGED}
 SELECT id, version, likes, created_at, title, content, category, subcategory, tags, placeholders, language FROM latest
 """
 
+BUILD_RANKING_FIELDS_SQL = f"""
+WITH {sp.LATEST}
+SELECT id, {", ".join(METADATA_FIELDS)} FROM latest
+"""
+
 SELECT_BY_ROLE_SQL = f"""
 SELECT id, {", ".join(SEMANTIC_FIELDS)} FROM prompts
 """

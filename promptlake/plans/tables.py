@@ -66,9 +66,7 @@ def collection_vectors(spark: SparkSession, tables_dir: str, model: str = STORED
 
 def hashing_collection_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(config, id, embedding, category, tags): hashing vectors of every latest record."""
-    inp = inputs(spark, tables_dir)
-    vec = hash_vectors(inp)
-    return vec.join(inp.select("id", "category", "tags"), "id").select(
+    return hash_vectors(inputs(spark, tables_dir), keep=["category", "tags"]).select(
         "config", "id", "embedding", "category", "tags")
 
 
