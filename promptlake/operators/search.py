@@ -1,26 +1,20 @@
 """Exact cosine top-k search of a vector collection, with optional metadata filters.
 
-Scoring is a dense matrix product, so it runs in NumPy over Arrow batches
-(``mapInPandas``) instead of as per-pair SQL expressions.  A collection
-small enough to broadcast (checked against ``RECORD_BROADCAST_ROWS`` and
-``RECORD_BROADCAST_BYTES``) is shipped to every task and the queries stay
-distributed, each ranked completely where it lies.  Beyond that size the
-plan is:
-
-1. The queries are broadcast in blocks bounded by ``QUERY_BLOCK_ROWS`` and
-   ``QUERY_BLOCK_BYTES``; more queries make more blocks, each one more pass
-   over the collection, never a larger broadcast.
-2. The records are folded, without a shuffle, into about two tasks per core.
-   Every task scores its records in chunks of ``RECORDS_PER_CHUNK`` against
-   the block, a chunk of queries at a time, and keeps per query only its own
-   best k rows: rounded score descending, then id ascending.  Ties at the cut
-   are resolved exactly, so the per-task lists are the true per-task top k.
-3. One shuffle by query merges the per-task lists (k rows per task and
-   query) into the final ranking.
+Records and queries meet in blocks of bounded size, whatever the size of the
+collection or of the query set:
+
+1. Both sides are counted per group (and per cell, when queries probe cells of
+   an index).  The counts give the number of record blocks and query blocks.
+2. An id hash puts every record into one record block and every query into one
+   query block of its group.  Each pair of blocks becomes one group of a
+   cogrouped Arrow function, which scores it as a dense matrix product and
+   keeps, per query, its best k records: rounded score descending, then id.
+3. One shuffle by query merges those lists into the final ranking.
 
 No pair of query and record ever becomes a row, so the memory of a task is
-bounded by its chunk of records times its chunk of queries, and a query
-whose candidates are a third of the collection costs no more than any other.
+bounded by one pair of blocks, and a group holding a third of the collection
+is spread over as many tasks as it has blocks.  Nothing is collected; the only
+broadcast is the table of block counts, one short row per group or cell.
 
 Scores are cosines in double, rounded half-up to 6 decimals as Spark's
 ``round`` does.  Zero vectors never match; a zero query returns no rows.
@@ -28,32 +22,23 @@ Scores are cosines in double, rounded half-up to 6 decimals as Spark's
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptlake.functions import text as tx
 from promptlake.functions import vectors as vx
 from promptlake.operators.frames import ranked_top_per_group
-from promptlake.runtime import materialize
-
-# Queries broadcast with one pass over the collection: at most this many, and
-# at most QUERY_BLOCK_BYTES of float32 vectors.  More queries make more
-# passes, never a larger broadcast.
-QUERY_BLOCK_ROWS = 40_000
-QUERY_BLOCK_BYTES = 64 << 20
-# A collection of at most this many vectors, and at most RECORD_BROADCAST_BYTES
-# of float32 vectors, is broadcast instead, and the queries stay distributed:
-# every query is then ranked completely in one task and no merge shuffle is needed.
-RECORD_BROADCAST_ROWS = 50_000
-RECORD_BROADCAST_BYTES = 96 << 20
-# Queries scored together against one batch of records inside a task.
-SCORE_CHUNK = 512
+
+# Rows aimed at per block; hashing lets a block exceed them slightly.
+RECORD_BLOCK_ROWS = 32_768
+QUERY_BLOCK_ROWS = 4_096
+# Scores held in memory at once by one task: records x queries of a chunk.
+SCORE_CELLS = 4_000_000
 SCORE_DECIMALS = 6
 
 _SCALE = 10.0 ** SCORE_DECIMALS
@@ -75,334 +60,166 @@ def round_half_up(x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _best_per_query(q: np.ndarray, tie: np.ndarray, score: np.ndarray, k: np.ndarray):
-    """Rows to keep and their 1-based ranks: per query index, its k[q] best by score desc, then tie asc."""
-    if len(q) == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+def _best_per_query(q: np.ndarray, tie: np.ndarray, score: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Positions of the rows to keep: per query index q, its k[q] best by score desc, then tie asc."""
     order = np.lexsort((tie, -score, q))
     qs = q[order]
-    starts = np.r_[0, np.flatnonzero(qs[1:] != qs[:-1]) + 1]
-    group_start = np.repeat(starts, np.diff(np.r_[starts, len(qs)]))
-    rank = np.arange(len(qs)) - group_start
-    keep = rank < k[qs]
-    return order[keep], rank[keep] + 1
+    rank = np.arange(len(qs)) - np.searchsorted(qs, qs)
+    return order[rank < k[qs]]
 
 
-def _query_block(pdf: pd.DataFrame, vectors: np.ndarray, key_col: str, with_filters: bool, with_cells: bool) -> dict:
-    """Queries of one group: keys, float32 matrix, norms, k, and filter or cell data.
-
-    With filters, queries are sorted by filter signature so that the queries
-    sharing one occupy a contiguous range.
-    """
-    if with_filters:
-        pdf = pdf.assign(_c=pdf["filter_category"].fillna("\0"), _t=pdf["filter_tag"].fillna("\0"))
-        order = np.lexsort((pdf["_t"].to_numpy(dtype=str), pdf["_c"].to_numpy(dtype=str)))
-        pdf, vectors = pdf.iloc[order], vectors[order]
-    entry = {
-        "keys": pdf[key_col].to_numpy(),
-        "mat": vectors,
-        "norm": np.linalg.norm(vectors.astype(np.float64), axis=1),
-        "k": pdf["k"].to_numpy(dtype=np.int64),
-    }
-    if with_filters:
-        fcat = pdf["filter_category"].to_numpy(dtype=object)
-        ftag = pdf["filter_tag"].to_numpy(dtype=object)
-        groups = []
-        j = 0
-        while j < len(pdf):
-            sig = (fcat[j], ftag[j])
-            e = j + 1
-            while e < len(pdf) and (fcat[e], ftag[e]) == sig:
-                e += 1
-            if sig != (None, None):
-                groups.append((sig[0], sig[1], j, e))
-            j = e
-        entry["filter_groups"] = groups
-        entry["filter_starts"] = np.asarray([grp[2] for grp in groups], dtype=np.int64)
-    if with_cells:
-        entry["cells"] = [np.asarray(c, dtype=np.int64) for c in pdf["probe_cells"]]
-    return entry
-
-
-def _arrow_vectors(tbl) -> tuple[pd.DataFrame, np.ndarray]:
-    """The non-vector columns as pandas and the embedding column as one float32 matrix.
-
-    float32 values widen to float64 exactly, so shipping float32 loses nothing.
-    """
-    emb = tbl.column("embedding").combine_chunks()
-    lengths = pc.list_value_length(emb).to_numpy(zero_copy_only=False)
-    if len(lengths) and (lengths != lengths[0]).any():
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long vectors as one float64 matrix."""
+    arr = vectors.combine_chunks()
+    lengths = pc.list_value_length(arr).to_numpy(zero_copy_only=False)
+    if (lengths != lengths[0]).any():
         raise ValueError("vectors of one search must all have the same length")
-    dim = int(lengths[0]) if len(lengths) else 0
-    flat = pc.list_flatten(emb).to_numpy(zero_copy_only=False).astype(np.float32)
-    return tbl.drop_columns(["embedding"]).to_pandas(), flat.reshape(len(lengths), dim)
-
-
-def _prepare_block(tbl, group_col: str, key_col: str, with_filters: bool, with_cells: bool) -> dict:
-    """Per group, the query block to broadcast."""
-    pdf, vectors = _arrow_vectors(tbl)
-    return {g: _query_block(sub, vectors[sub.index.to_numpy()], key_col, with_filters, with_cells)
-            for g, sub in pdf.groupby(group_col, sort=False)}
-
-
-def _prepare_records(tbl, group_col: str) -> dict:
-    """Per group, the records to broadcast: their other columns, float32 vectors and norms."""
-    pdf, vectors = _arrow_vectors(tbl)
-    out = {}
-    for g, sub in pdf.groupby(group_col, sort=False):
-        mat = vectors[sub.index.to_numpy()]
-        norms = np.linalg.norm(mat.astype(np.float64), axis=1)
-        live = norms > 0
-        out[g] = {"sub": sub[live].reset_index(drop=True), "mat": mat[live], "norm": norms[live]}
-    return out
-
-
-def _filter_index(sub: pd.DataFrame) -> dict:
-    """Per record set: categories as an array and an inverted index from tag to record positions."""
-    tags: dict[str, list[int]] = {}
-    for r, lst in enumerate(sub["tags_norm"].tolist()):
-        if lst is None:
-            continue
-        for t in lst:
-            if t is not None:
-                tags.setdefault(t, []).append(r)
-    return {"cats": sub["category_norm"].to_numpy(dtype=object), "tags": tags, "n": len(sub),
-            "cat_masks": {}, "tag_masks": {}}
-
-
-def _allowed(sub: pd.DataFrame, qb: dict, j0: int, j1: int, fidx: dict | None, with_cells: bool) -> np.ndarray | None:
-    """(records x queries) mask of records each query may return, or None when all may.
-
-    Queries sharing a filter signature share one record mask; masks per
-    category and per tag are built once per record set.
-    """
-    if fidx is None and not with_cells:
-        return None
-    nb = len(sub)
-    mask = np.ones((nb, j1 - j0), dtype=bool)
-    if fidx is not None:
-        def cat_mask(c: str) -> np.ndarray:
-            if c not in fidx["cat_masks"]:
-                fidx["cat_masks"][c] = fidx["cats"] == c
-            return fidx["cat_masks"][c]
-
-        def tag_mask(t: str) -> np.ndarray:
-            if t not in fidx["tag_masks"]:
-                m = np.zeros(nb, dtype=bool)
-                m[fidx["tags"].get(t, [])] = True
-                fidx["tag_masks"][t] = m
-            return fidx["tag_masks"][t]
-
-        groups = qb["filter_groups"]
-        first = max(0, int(np.searchsorted(qb["filter_starts"], j0, side="right")) - 1)
-        for c, t, a, b in groups[first:]:
-            if a >= j1:
-                break
-            lo, hi = max(a, j0), min(b, j1)
-            if lo >= hi:
-                continue
-            m = np.ones(nb, dtype=bool)
-            if c is not None:
-                m &= cat_mask(c)
-            if t is not None:
-                m &= tag_mask(t)
-            mask[:, lo - j0:hi - j0] &= m[:, None]
-    if with_cells:
-        rec_cells = sub["cell"].to_numpy(dtype=np.int64)
-        for j in range(j0, j1):
-            mask[:, j - j0] &= np.isin(rec_cells, qb["cells"][j])
+    return pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lengths), -1)
+
+
+def _label_positions(labels: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    """For every label, the positions of the records that carry it."""
+    arr = labels.combine_chunks()
+    owner = pc.list_parent_indices(arr).to_numpy(zero_copy_only=False)
+    encoded = pc.list_flatten(arr).dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], np.arange(len(encoded.dictionary) + 1))
+    return {name: owner[order[bounds[i]:bounds[i + 1]]] for i, name in enumerate(encoded.dictionary.to_pylist())}
+
+
+def _carrying(labels: dict[str, np.ndarray], wanted: tuple, n: int) -> np.ndarray:
+    """Mask of the `n` records that carry every wanted label."""
+    mask = np.ones(n, dtype=bool)
+    for name in wanted:
+        one = np.zeros(n, dtype=bool)
+        one[labels.get(name, [])] = True
+        mask &= one
     return mask
 
 
-# Scores held in memory at once by one task: records x queries of a chunk.
-SCORE_CELLS = 4_000_000
-
-
-def _score_group(sub: pd.DataFrame, qb: dict, with_filters: bool, with_cells: bool,
-                 mat: np.ndarray | None = None, rnorm: np.ndarray | None = None):
-    """Exact per-query top k of one set of records: (records, [(query index, record index, score, rank)])."""
-    if mat is None:
-        mat = np.vstack([np.asarray(v, dtype=np.float64) for v in sub["embedding"]])
-        rnorm = np.linalg.norm(mat, axis=1)
-        live = rnorm > 0
-        if not live.all():
-            sub, mat, rnorm = sub[live], mat[live], rnorm[live]
-    nb = len(sub)
-    if nb == 0:
-        return sub, []
-    ids = np.asarray(sub["id"].tolist(), dtype=str)
-    id_rank = np.empty(nb, dtype=np.int64)
-    id_rank[np.argsort(ids, kind="stable")] = np.arange(nb)
-    nq = len(qb["keys"])
-    fidx = _filter_index(sub) if with_filters else None
-    chunk = int(max(1, min(SCORE_CHUNK, SCORE_CELLS // nb)))
+def _block_top_k(records: pa.Table, queries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best k records of every query within one pair of blocks: query positions, record positions, scores."""
+    mat, qmat = _matrix(records["embedding"]), _matrix(queries["embedding"])
+    norm, qnorm = np.linalg.norm(mat, axis=1), np.linalg.norm(qmat, axis=1)
+    k = queries["k"].to_numpy().astype(np.int64)
+    n = len(mat)
+    id_rank = np.empty(n, dtype=np.int64)
+    id_rank[pc.sort_indices(records["id"]).to_numpy()] = np.arange(n)
+    order = np.arange(len(qmat))
+    wanted = None
+    if "labels" in queries.column_names:
+        labels = _label_positions(records["labels"])
+        wanted = [tuple(w) for w in queries["labels"].to_pylist()]
+        # Queries with the same filter lie together and share one mask.
+        order = np.array(sorted(range(len(wanted)), key=wanted.__getitem__))
+    chunk = max(1, SCORE_CELLS // n)
     found = []
-    for j0 in range(0, nq, chunk):
-        j1 = min(nq, j0 + chunk)
-        qn = qb["norm"][j0:j1]
+    for start in range(0, len(order), chunk):
+        block = order[start:start + chunk]
         with np.errstate(divide="ignore", invalid="ignore"):
-            raw = (mat @ qb["mat"][j0:j1].astype(np.float64).T) / (rnorm[:, None] * qn[None, :])
-        s = round_half_up(raw)
+            s = round_half_up((mat @ qmat[block].T) / (norm[:, None] * qnorm[block][None, :]))
         s[~np.isfinite(s)] = -np.inf
-        s[:, qn == 0] = -np.inf
-        mask = _allowed(sub, qb, j0, j1, fidx, with_cells)
-        if mask is not None:
-            s[~mask] = -np.inf
-        kk = int(min(qb["k"][j0:j1].max(), nb))
-        if kk <= 0:
-            continue
-        thr = -np.partition(-s, kk - 1, axis=0)[kk - 1]
-        r, c = np.nonzero((s >= thr[None, :]) & np.isfinite(s))
-        sc = s[r, c]
-        keep, rank = _best_per_query(c, id_rank[r], sc, qb["k"][j0:j1])
-        found.append((c[keep] + j0, r[keep], sc[keep], rank))
-    return sub, found
-
-
-# Records of one task scored together; a task holding more scores them in
-# chunks and merges the chunks' top k once at the end.
-RECORDS_PER_CHUNK = 100_000
-
-
-def _score_kernel(bc, group_col: str, key_col: str, with_filters: bool, with_cells: bool):
-    """Records distributed, a query block broadcast: per-task top k of every query."""
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = bc.value
-        found: dict = {}
-
-        def score(frames: list) -> None:
-            pdf = pd.concat(frames, ignore_index=True)
-            for g, sub in pdf.groupby(group_col, sort=False):
-                qb = blocks.get(g)
-                if qb is None:
-                    continue
-                sub, hits = _score_group(sub, qb, with_filters, with_cells)
-                ids = sub["id"].to_numpy(dtype=object) if len(sub) else None
-                for q, r, sc, _ in hits:
-                    found.setdefault(g, []).append((q, ids[r], sc))
-
-        pending, n = [], 0
-        for b in batches:
-            if len(b):
-                pending.append(b)
-                n += len(b)
-            if n >= RECORDS_PER_CHUNK:
-                score(pending)
-                pending, n = [], 0
-        if pending:
-            score(pending)
-        for g, parts in found.items():
-            qb = blocks[g]
-            q = np.concatenate([p[0] for p in parts])
-            ids = np.concatenate([p[1] for p in parts])
-            sc = np.concatenate([p[2] for p in parts])
-            if len(parts) > 1:
-                keep, _ = _best_per_query(q, ids.astype(str), sc, qb["k"])
-                q, ids, sc = q[keep], ids[keep], sc[keep]
-            yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "k": qb["k"][q].astype(np.int64),
-                                "id": ids, "score": sc.astype(np.float64)})
+        if wanted is not None:
+            last, mask = None, None
+            for j, q in enumerate(block):
+                if wanted[q] != last:
+                    last, mask = wanted[q], ~_carrying(labels, wanted[q], n)
+                if last:
+                    s[mask, j] = -np.inf
+        deepest = int(min(k[block].max(), n))
+        bar = -np.partition(-s, deepest - 1, axis=0)[deepest - 1]
+        r, c = np.nonzero((s >= bar[None, :]) & np.isfinite(s))
+        score = s[r, c]
+        keep = _best_per_query(c, id_rank[r], score, k[block])
+        found.append((block[c[keep]], r[keep], score[keep]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _score_blocks(out_cols: list[str]):
+    def kernel(records: pa.Table, queries: pa.Table) -> pa.Table:
+        if not records.num_rows or not queries.num_rows:
+            q = r = np.zeros(0, dtype=np.int64)
+            score = np.zeros(0)
+        else:
+            q, r, score = _block_top_k(records, queries)
+        hits = queries.select(out_cols).take(pa.array(q))
+        return hits.append_column("id", records["id"].take(pa.array(r))).append_column("score", pa.array(score))
 
     return kernel
 
 
-def _query_kernel(bc, group_col: str, key_col: str, with_filters: bool, with_cells: bool):
-    """Queries distributed, the records broadcast: the final top k of every query."""
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recs = bc.value
-        wide = {g: r["mat"].astype(np.float64) for g, r in recs.items()}
-        for pdf in batches:
-            for g, qsub in pdf.groupby(group_col, sort=False):
-                rb = recs.get(g)
-                if rb is None or len(rb["sub"]) == 0:
-                    continue
-                qsub = qsub.reset_index(drop=True)
-                vectors = np.vstack([np.asarray(v, dtype=np.float32) for v in qsub["embedding"]])
-                qb = _query_block(qsub, vectors, key_col, with_filters, with_cells)
-                sub, found = _score_group(rb["sub"], qb, with_filters, with_cells, wide[g], rb["norm"])
-                ids = sub["id"].to_numpy(dtype=object)
-                for q, r, sc, rank in found:
-                    yield pd.DataFrame({group_col: g, key_col: qb["keys"][q], "rank": rank.astype(np.int64),
-                                        "id": ids[r], "score": sc.astype(np.float64)})
-
-    return kernel
+def _block_counts(df: DataFrame, keys: list[str], rows: int, name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows)).cast("int").alias(name))
 
 
 def search_top_k(
     records: DataFrame,
     queries: DataFrame,
     *,
-    group_col: str = "config",
+    group_cols: list[str] = ["config"],
     key_col: str = "query_id",
     with_filters: bool = False,
     with_cells: bool = False,
-    block_rows: int = QUERY_BLOCK_ROWS,
-    record_broadcast_rows: int = RECORD_BROADCAST_ROWS,
-    dim: int | None = None,
+    record_block_rows: int = RECORD_BLOCK_ROWS,
+    query_block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
     """Per query, its best k records of the same group by rounded cosine; ties by id.
 
-    `records`: group_col, id, embedding (plus category_norm and tags_norm
-    with filters, cell with cells).  `queries`: group_col, key_col,
-    embedding, k (plus filter_category and filter_tag, already normalised,
-    with filters; probe_cells with cells).  `dim`, the vector length, sizes
-    the broadcasts; when not given it is read from one record.  Output:
-    group_col, key_col, rank, id, score.
+    `records`: group_cols, id, embedding.  `queries`: group_cols, key_col,
+    embedding, k; key_col is unique within a group.  With filters both sides
+    have `labels` (see ``filter_labels``), and a record must carry all labels
+    of the query.  With cells, records have `cell` and queries `probe_cells`,
+    and a query only meets the records of those cells.  Both sides are read
+    twice, once to count them, so pass a written or checkpointed table where
+    computing one is costly.  Output: group_cols, key_col, rank, id, score.
+    """
+    extra = ["labels"] if with_filters else []
+    keys = [*group_cols, "cell"] if with_cells else list(group_cols)
+    recs = records.select(*keys, "id", "embedding", *extra).where(F.col("embedding").isNotNull())
+    probed = [F.explode("probe_cells").alias("cell")] if with_cells else []
+    qs = queries.where(F.col("k") > 0).select(*group_cols, key_col, "embedding", "k", *extra, *probed)
+    # Groups and cells without a record or without a query drop out here, before any vector is shuffled.
+    counts = F.broadcast(_block_counts(recs, keys, record_block_rows, "_record_blocks")
+                         .join(_block_counts(qs, keys, query_block_rows, "_query_blocks"), keys))
+
+    def blocks(df: DataFrame, own: str, own_key: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        """Every row in its own block, once for each block of the other side."""
+        return df.join(counts, keys).select(
+            *df.columns, F.pmod(F.xxhash64(own_key), F.col(own_count)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other))
+
+    left = blocks(recs, "_record_block", "id", "_record_blocks", "_query_block", "_query_blocks")
+    right = blocks(qs.where(vx.is_valid_vector_any_length("embedding")),
+                   "_query_block", key_col, "_query_blocks", "_record_block", "_record_blocks")
+    # Queries may derive from the records; new column identities keep the two sides apart.
+    right = right.toDF(*right.columns)
+    pair = [*keys, "_record_block", "_query_block"]
+    out_cols = [*group_cols, key_col, "k"]
+    schema = ", ".join(f"`{c}` {queries.schema[c].dataType.simpleString()}" for c in out_cols)
+    scored = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(
+        _score_blocks(out_cols), f"{schema}, id string, score double")
+    ranked = ranked_top_per_group(scored, [*group_cols, key_col], [F.desc("score"), F.asc("id")], F.col("k"))
+    return ranked.select(*group_cols, key_col, "rank", "id", "score")
+
+
+def filter_labels(category: Column | str, tags: Column | str) -> Column:
+    """The `labels` of a search with filters, from a normalised category and an array of normalised tags.
+
+    Records list what they carry, queries what they ask for; nulls are left out.
     """
-    spark = records.sparkSession
-    key_type = queries.schema[key_col].dataType.simpleString()
-    qcols = [group_col, key_col, "embedding", "k"]
-    if with_filters:
-        qcols += ["filter_category", "filter_tag"]
-    if with_cells:
-        qcols += ["probe_cells"]
-    rcols = [group_col, "id", "embedding"]
-    if with_filters:
-        rcols += ["category_norm", "tags_norm"]
-    if with_cells:
-        rcols += ["cell"]
-    live_queries = queries.select(*qcols).where(vx.is_valid_vector_any_length("embedding") & (F.col("k") > 0))
-    recs = records.select(*rcols)
-    result_schema = f"{group_col} string, {key_col} {key_type}, rank bigint, id string, score double"
-    if dim is None:
-        probe = recs.select(F.size("embedding").alias("d")).where(F.col("d") > 0).first()
-        dim = probe.d if probe else 1
-    record_broadcast_rows = min(record_broadcast_rows, max(1, RECORD_BROADCAST_BYTES // (4 * dim)))
-    block_rows = min(block_rows, max(1, QUERY_BLOCK_BYTES // (4 * dim)))
-    small = recs.limit(record_broadcast_rows + 1).toArrow()
-    if small.num_rows <= record_broadcast_rows:
-        bc = spark.sparkContext.broadcast(_prepare_records(small, group_col))
-        return live_queries.mapInPandas(_query_kernel(bc, group_col, key_col, with_filters, with_cells),
-                                        result_schema)
-    out_schema = f"{group_col} string, {key_col} {key_type}, k bigint, id string, score double"
-    first = live_queries.limit(block_rows + 1).toArrow()
-    if first.num_rows <= block_rows:
-        blocks = [first]
-    else:
-        # Several passes: compute the records and the queries once, not once per pass.
-        recs = materialize(recs)
-        live_queries = materialize(live_queries)
-        n_blocks = -(-live_queries.count() // block_rows)
-        blocks = (live_queries.where(F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_blocks)) == b).toArrow()
-                  for b in range(n_blocks))
-    # Each scoring task returns k rows per query, so the merge grows with the
-    # number of tasks: without a shuffle, fold the records into about two
-    # tasks per core of the cluster.
-    target = 2 * spark.sparkContext.defaultParallelism
-    if recs.rdd.getNumPartitions() > target:
-        recs = recs.coalesce(target)
-    parts = []
-    for tbl in blocks:
-        if tbl.num_rows == 0:
-            continue
-        bc = spark.sparkContext.broadcast(_prepare_block(tbl, group_col, key_col, with_filters, with_cells))
-        parts.append(recs.mapInPandas(_score_kernel(bc, group_col, key_col, with_filters, with_cells), out_schema))
-    if not parts:
-        return spark.createDataFrame([], result_schema)
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    ranked = ranked_top_per_group(scored, [group_col, key_col], [F.desc("score"), F.asc("id")], F.col("k"))
-    return ranked.select(group_col, key_col, "rank", "id", "score")
+    named = F.transform(tags, lambda t: F.concat(F.lit("tag="), t))
+    return F.array_compact(F.concat(F.array(F.concat(F.lit("category="), category)), F.coalesce(named, F.array())))
+
+
+def record_labels(records: DataFrame) -> DataFrame:
+    """Records with the `labels` that filtered queries can ask for."""
+    return filter_columns(records).withColumn("labels", filter_labels(F.col("category_norm"), F.col("tags_norm")))
+
+
+def query_labels(queries: DataFrame) -> DataFrame:
+    """Queries with the `labels` they ask for, from their normalised filter_category and filter_tag."""
+    return queries.withColumn("labels", filter_labels(F.col("filter_category"), F.array("filter_tag")))
 
 
 def filter_columns(records: DataFrame) -> DataFrame:
@@ -463,7 +280,7 @@ def rerank_by_engagement(hits: DataFrame, engagement: DataFrame, members: DataFr
     e = engagement.select("id", *[F.greatest(F.coalesce(F.col(f), F.lit(0)), F.lit(0)).alias(f) for f in fields])
     maxima = members.select("config", "id").join(e, "id").groupBy("config").agg(
         *[F.max(f).alias(f"_max_{f}") for f in fields])
-    joined = hits.join(e, "id", "left").join(F.broadcast(maxima), "config", "left")
+    joined = hits.join(e, "id").join(F.broadcast(maxima), "config")
 
     def scaled(f: str) -> F.Column:
         v = F.coalesce(F.col(f), F.lit(0))

@@ -61,5 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_ingest_prompt_exports": streams.STREAM_INGEST_PROMPT_EXPORTS_SQL,
     "stream_answer_search_requests": streams.STREAM_ANSWER_SEARCH_REQUESTS_SQL,
     "stream_daily_query_counts": streams.STREAM_DAILY_QUERY_COUNTS_SQL,
+    "build_ranking_fields": corpus.BUILD_RANKING_FIELDS_SQL,
+    "search_by_language_difficulty": retrieval.SEARCH_BY_LANGUAGE_DIFFICULTY_SQL,
     "select_by_role": corpus.SELECT_BY_ROLE_SQL,
 }

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlake.functions import text as tx
-from promptlake.functions.hashing import HASH_DIM, HASH_MODEL
-from promptlake.functions.vectors import EMBEDDING_DIM
+from promptlake.functions.hashing import HASH_MODEL
 from promptlake.operators import evaluation as ev
 from promptlake.operators import ivf
 from promptlake.operators import search as sr
+from promptlake.operators.frames import ranked_top_per_group
 from promptlake.plans import sql_parts as sp
 from promptlake.plans.tables import (
     STORED_MODEL, collection_vectors, collections, eval_query_vectors, hashed_eval_queries,
@@ -20,6 +20,10 @@ from promptlake.runtime import fresh_dir, materialize, read_table, write_and_rea
 TOP_K = 10
 # Probe counts whose recall is measured, besides probing every cell.
 RECALL_PROBES = (1, 2, 4, 8)
+# Cells in which a record looks for related records.
+RELATED_PROBES = 16
+# Fields of the latest record that split a search by language and difficulty.
+SPLIT_FIELDS = ["language", "difficulty"]
 
 
 def _queries(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -28,7 +32,8 @@ def _queries(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
 
 def cosine_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 records per evaluation query vector in the collection of its configuration."""
-    return sr.search_top_k(collection_vectors(spark, tables_dir), _queries(spark, tables_dir), dim=EMBEDDING_DIM)
+    records = materialize(collection_vectors(spark, tables_dir).select("config", "id", "embedding"))
+    return sr.search_top_k(records, _queries(spark, tables_dir))
 
 
 def _filters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +45,47 @@ def _filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filtered_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query among the records that meet its metadata filters."""
     queries = _queries(spark, tables_dir).join(_filters(spark, tables_dir), "query_id")
-    records = sr.filter_columns(collection_vectors(spark, tables_dir))
-    return sr.search_top_k(records, queries, with_filters=True, dim=EMBEDDING_DIM)
+    records = materialize(collection_vectors(spark, tables_dir))
+    return sr.search_top_k(sr.record_labels(records), sr.query_labels(queries), with_filters=True)
+
+
+def search_by_language_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 per evaluation query within every language and difficulty its collection holds.
+
+    Both fields come from the latest prompt records, since the collections do
+    not store them.  Each pair of values is a group of its own to the search,
+    so records of other pairs are never scored.
+    """
+    fields = latest_prompts(spark, tables_dir).select(
+        "id", *[tx.normalize_label(c).alias(c) for c in SPLIT_FIELDS]).where(
+        " and ".join(f"{c} <> ''" for c in SPLIT_FIELDS))
+    records = materialize(collection_vectors(spark, tables_dir).select("config", "id", "embedding").join(fields, "id"))
+    groups = records.select("config", *SPLIT_FIELDS).distinct()
+    queries = _queries(spark, tables_dir).join(groups, "config")
+    return sr.search_top_k(records, queries, group_cols=["config", *SPLIT_FIELDS]).select(
+        "config", "query_id", *SPLIT_FIELDS, "rank", "id", "score")
+
+
+def related_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most similar other records of every collection record, written by config and id.
+
+    Records look for their neighbours in the cells nearest to them.  Those
+    whose cells hold too few others search the whole collection instead.
+    """
+    out = fresh_dir(spark, "related_prompts")
+    records, centroids = _index(spark, tables_dir, f"{out}/index")
+    probes = {g: min(n, RELATED_PROBES) for g, n in _cells(centroids).items()}
+    # One more than wanted, since a record usually finds itself.
+    queries = records.select("config", F.col("id").alias("query_id"), "embedding", F.lit(TOP_K + 1).alias("k"))
+    near = materialize(ivf.search_probed_cells(records, centroids, queries, probes))
+    full = near.groupBy("config", "query_id").count().where(F.col("count") > TOP_K).select("config", "query_id")
+    short = materialize(queries.join(full, ["config", "query_id"], "left_anti"))
+    hits = near.join(full, ["config", "query_id"], "left_semi").unionByName(sr.search_top_k(records, short))
+    others = ranked_top_per_group(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ["config", "query_id"],
+                                  [F.desc("score"), F.asc("id")], TOP_K)
+    lists = others.select("config", F.col("query_id").alias("id"), "rank", F.col("id").alias("related_id"), "score")
+    return write_and_read(lists.repartitionByRange("config", "id").sortWithinPartitions("config", "id", "rank"),
+                          f"{out}/lists")
 
 
 def metadata_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +146,7 @@ def approximate_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query, reading and scoring only the cells nearest each query."""
     records, centroids = _index(spark, tables_dir, fresh_dir(spark, "ivf_index"))
     probes = {g: ivf.default_probes(n) for g, n in _cells(centroids).items()}
-    return ivf.search_probed_cells(records, centroids, _queries(spark, tables_dir), probes, dim=EMBEDDING_DIM)
+    return ivf.search_probed_cells(records, centroids, _queries(spark, tables_dir), probes)
 
 
 def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +161,7 @@ def approximate_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in sorted(set().union(*per_config.values())):
         valid = [g for g, wanted in per_config.items() if p in wanted]
         probes = {g: p for g in valid}
-        run = ivf.search_probed_cells(scored, centroids, queries.where(F.col("config").isin(valid)), probes,
-                                      dim=EMBEDDING_DIM)
+        run = ivf.search_probed_cells(scored, centroids, queries.where(F.col("config").isin(valid)), probes)
         run = run.withColumn("n_probe", F.lit(p).cast("bigint"))
         r = ivf.recall_at_k(run, exact.where(F.col("config").isin(valid)), ["config", "n_probe"])
         results = r if results is None else results.unionByName(r)
@@ -159,7 +202,7 @@ def _hashing_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     for cfg in ("config_a", "config_b"):
         part = q.select(F.lit(cfg).alias("config"), "query_id", "embedding", F.lit(TOP_K).alias("k"))
         queries = part if queries is None else queries.unionByName(part)
-    return sr.search_top_k(docs.select("config", "id", "embedding"), queries, dim=HASH_DIM)
+    return sr.search_top_k(materialize(docs.select("config", "id", "embedding")), queries)
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +243,18 @@ WHERE (f.fc IS NOT NULL OR f.ft IS NOT NULL)
   AND (f.fc IS NULL OR c.cat = f.fc) AND (f.ft IS NULL OR list_contains(c.tags_n, f.ft))
 """
 
+SEARCH_BY_LANGUAGE_DIFFICULTY_SQL = f"""
+WITH {sp.COLLECTIONS}, {sp.QUERIES},
+f AS (SELECT id, {sp.norm_label('language')} AS language, {sp.norm_label('difficulty')} AS difficulty FROM latest),
+s AS (SELECT q.config, q.query_id, f.language, f.difficulty, c.id,
+             round({sp.cosine('q.embedding', 'c.embedding')}, 6) AS score
+      FROM q JOIN coll c ON c.collection = q.config JOIN f ON f.id = c.id
+      WHERE f.language <> '' AND f.difficulty <> '')
+SELECT config, query_id, language, difficulty, rank::BIGINT AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id, language, difficulty ORDER BY score DESC, id) AS rank
+  FROM s) WHERE rank <= 10
+"""
+
 RERANK_BY_ENGAGEMENT_SQL = f"""
 WITH {sp.TOP10},
 e AS (SELECT id, greatest(coalesce(likes, 0), 0) AS likes, greatest(coalesce(upvotes, 0), 0) AS upvotes,

@@ -70,7 +70,7 @@ def test_probing_every_cell_equals_exact_search_on_tables(spark, tables):
 
     records, centroids = rt._index(spark, tables)
     full = ivf.search_probed_cells(rt._scored_records(spark, tables, records), centroids, rt._queries(spark, tables),
-                                   rt._cells(centroids), dim=384)
+                                   rt._cells(centroids))
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
 
 
@@ -80,8 +80,51 @@ def test_written_index_search_reads_probed_cells(spark, tables):
 
     records, centroids = rt._index(spark, tables, fresh_dir(spark, "index-test"))
     cells = rt._cells(centroids)
-    full = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables), cells, dim=384)
+    full = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables), cells)
     assert sorted(full.collect()) == sorted(rt.cosine_top_k(spark, tables).collect())
     one = ivf.search_probed_cells(records, centroids, rt._queries(spark, tables).limit(1),
-                                  {g: 1 for g in cells}, dim=384)
+                                  {g: 1 for g in cells})
     assert one.count() <= 10
+
+
+def test_probed_search_scores_only_the_probed_cells(spark):
+    vecs = _vectors(spark)
+    records, centroids = ivf.build_ivf(vecs)
+    # With k above the collection's size, every scored record is returned.
+    qv = vecs.where("config = 'g1'").limit(10).select("config", F.col("id").alias("query_id"), "embedding",
+                                                      F.lit(10_000).alias("k"))
+    scored = ivf.search_probed_cells(records, centroids, qv, {"g1": 2, "g2": 2}).count()
+    probed = ivf.with_probe_cells(qv, centroids, {"g1": 2, "g2": 2})
+    sizes = probed.select("config", F.explode("probe_cells").alias("cell")).join(centroids, ["config", "cell"])
+    assert scored == sizes.agg(F.sum("size")).first()[0]
+    assert scored < sr.search_top_k(records, qv).count() / 4
+
+
+def test_default_probes_reach_the_promised_recall(spark, tables):
+    from promptlake.plans import retrieval as rt
+
+    exact = rt.cosine_top_k(spark, tables)
+    recalls = ivf.recall_at_k(rt.approximate_top_k(spark, tables), exact, ["config"]).collect()
+    assert len(recalls) == 2 and all(r.recall >= 0.9 for r in recalls)
+
+
+def test_related_prompts_match_brute_force(spark, tables):
+    from promptlake.plans import retrieval as rt
+
+    lists: dict = {}
+    for r in rt.related_prompts(spark, tables).orderBy("config", "id", "rank").collect():
+        lists.setdefault((r.config, r.id), []).append((r.related_id, r.score))
+    records = rt.collection_vectors(spark, tables).toPandas()
+    shares = []
+    for g, sub in records.groupby("config"):
+        ids = sub["id"].to_numpy()
+        x = np.vstack(sub["embedding"].to_numpy()).astype(np.float64)
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        s = x @ x.T
+        for i, rid in enumerate(ids):
+            got = lists[(g, rid)]
+            assert len(got) == min(10, len(ids) - 1) and rid not in dict(got)
+            order = sorted((j for j in range(len(ids)) if j != i), key=lambda j: (-round(s[i, j], 6), ids[j]))[:10]
+            shares.append(len({ids[j] for j in order} & set(dict(got))) / len(order))
+            assert all(abs(score - s[i, list(ids).index(other)]) < 2e-6 for other, score in got)
+    assert np.mean(shares) >= 0.95

@@ -1,4 +1,4 @@
-"""Exact search against a brute-force ranking, under both broadcast plans and with filters."""
+"""Exact search against a brute-force ranking, in one block and in many, and with filters."""
 
 from __future__ import annotations
 
@@ -62,6 +62,10 @@ def _data(spark, seed=3, n=300, nq=40, dim=8):
     return records, queries, rdf.repartition(4), qdf.repartition(3)
 
 
+def _labelled(records):
+    return records.withColumn("labels", sr.filter_labels(F.col("category_norm"), F.col("tags_norm")))
+
+
 def _as_dict(df):
     out = {}
     for r in df.orderBy("config", "query_id", "rank").collect():
@@ -70,17 +74,17 @@ def _as_dict(df):
     return out
 
 
-@pytest.mark.parametrize("plan", [dict(), dict(record_broadcast_rows=0), dict(record_broadcast_rows=0, block_rows=7)])
+@pytest.mark.parametrize("plan", [dict(), dict(record_block_rows=50), dict(record_block_rows=23, query_block_rows=7)])
 def test_top_k_matches_brute_force(spark, plan):
     records, queries, rdf, qdf = _data(spark)
     got = _as_dict(sr.search_top_k(rdf, qdf, **plan))
     assert got == _brute(records, [q[:4] for q in queries])
 
 
-@pytest.mark.parametrize("plan", [dict(), dict(record_broadcast_rows=0, block_rows=9)])
+@pytest.mark.parametrize("plan", [dict(), dict(record_block_rows=31, query_block_rows=9)])
 def test_filtered_top_k_matches_brute_force(spark, plan):
     records, queries, rdf, qdf = _data(spark, seed=5)
-    got = _as_dict(sr.search_top_k(rdf, qdf, with_filters=True, **plan))
+    got = _as_dict(sr.search_top_k(_labelled(rdf), sr.query_labels(qdf), with_filters=True, **plan))
     assert got == _brute(records, queries)
 
 
@@ -95,7 +99,7 @@ def test_small_example(spark):
     got = [(r.id, r.score) for r in sr.search_top_k(records, q).orderBy("rank").collect()]
     assert got == [("a", 1.0), ("b", 1.0), ("c", 0.0)]
     q1 = q.withColumn("k", F.lit(1)).withColumn("filter_category", F.lit("y"))
-    got = [r.id for r in sr.search_top_k(records, q1, with_filters=True).collect()]
+    got = [r.id for r in sr.search_top_k(_labelled(records), sr.query_labels(q1), with_filters=True).collect()]
     assert got == ["c"]
 
 
@@ -118,18 +122,18 @@ def test_records_with_nan_are_never_returned(spark):
     records = spark.createDataFrame([("c", "a", [1.0, 0.0]), ("c", "n", [float("nan"), 1.0]), ("c", "b", [0.5, 0.5])],
                                     "config string, id string, embedding array<float>")
     q = spark.createDataFrame([("c", 1, [1.0, 0.0], 3)], "config string, query_id bigint, embedding array<float>, k int")
-    for plan in (dict(), dict(record_broadcast_rows=0)):
+    for plan in (dict(), dict(record_block_rows=1)):
         assert [r.id for r in sr.search_top_k(records, q, **plan).orderBy("rank").collect()] == ["a", "b"]
 
 
 def test_chunked_scoring_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(sr, "RECORDS_PER_CHUNK", 17)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "10")
-    try:
-        records, queries, rdf, qdf = _data(spark, seed=9)
-        got = _as_dict(sr.search_top_k(rdf.coalesce(1), qdf, with_filters=True, record_broadcast_rows=0))
-    finally:
-        spark.conf.set(key, before)
-    assert got == _brute(records, queries)
+    monkeypatch.setattr(sr, "SCORE_CELLS", 1000)
+    records, queries, rdf, qdf = _data(spark, seed=9)
+    kernel = sr._block_top_k
+    rec = _labelled(rdf).where("config = 'g1'").toArrow()
+    asked = sr.query_labels(qdf).where("config = 'g1' and query_id > 0").toArrow()
+    q, r, score = kernel(rec, asked)
+    got = {}
+    for key, rid, sc in zip(asked["query_id"].take(q).to_pylist(), rec["id"].take(r).to_pylist(), score.tolist()):
+        got.setdefault(("g1", key), []).append((rid, sc))
+    assert got == {key: hits for key, hits in _brute(records, queries).items() if key[0] == "g1"}
