@@ -44,11 +44,6 @@ METADATA_FIELDS = [
 ]
 
 
-def read_prompts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of prompt records, keeping the 20 declared columns in order."""
-    return spark.read.parquet(path).select(*PROMPT_COLUMNS)
-
-
 def read_corpus_json(spark: SparkSession, path: str, *, json_lines: bool = False) -> DataFrame:
     """Read prompt records from JSON with the declared schema, never inferring one.
 
