@@ -11,10 +11,12 @@ Appends are not transactional: one writer per collection at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptlake.runtime import materialize, path_exists
+from promptlake.runtime import fresh_dir, materialize, path_exists, write_and_read
 
 RECORD_COLUMNS = ["id", "document", "embedding", "metadata"]
 DEFAULT_INCLUDE = ["document", "metadata"]
@@ -38,8 +40,8 @@ def collection_records(records: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _write(records: DataFrame, path: str, mode: str) -> None:
-    (records.select(*RECORD_COLUMNS)
+def _write(records: DataFrame, path: str, mode: str, extra: list[str] = []) -> None:
+    (records.select(*RECORD_COLUMNS, *extra)
         .repartitionByRange("id")
         .sortWithinPartitions("id")
         .write.mode(mode).parquet(path))
@@ -95,6 +97,38 @@ def add_to_collection(records: DataFrame, path: str, dim: int | None = None) ->
     return n
 
 
+def refresh_collection(stored: DataFrame, records: DataFrame, path: str, input_text: Callable[[Column, Column], Column],
+                       encode: Callable[[Column], Column]) -> DataFrame:
+    """Write `stored` brought up to date with `records` as a new collection at `path`.
+
+    `records` has id, document and metadata, each id once.  Its records
+    replace stored ones by id; stored records that it leaves out stay.  A
+    vector is encoded only if its input text is new or differs, where
+    `input_text` makes the text from a record's document and metadata.
+
+    Returns the new collection with `change`: new, reencoded, updated (only
+    document or metadata differ) or unchanged.  The collection read from is
+    left as it is, so readers can go on using it until they switch.
+    """
+    fields = F.struct("document", "metadata")
+    old = stored.select("id", fields.alias("old"), "embedding")
+    both = records.select("id", fields.alias("new")).join(old, "id", "full_outer")
+    text = input_text(F.col("new.document"), F.col("new.metadata"))
+    change = (F.when(F.col("new").isNull(), "unchanged").when(F.col("old").isNull(), "new")
+              .when(text != input_text(F.col("old.document"), F.col("old.metadata")), "reencoded")
+              .when(~F.col("new").eqNullSafe(F.col("old")), "updated").otherwise("unchanged"))
+    # Written once, so encoding neither repeats the join nor sees records that keep their vector.
+    planned = write_and_read(
+        both.select("id", F.coalesce("new", "old").alias("record"), "embedding", change.alias("change"))
+        .select("id", "record.document", "record.metadata", "embedding", "change"),
+        fresh_dir(stored.sparkSession, "collection_refresh"))
+    to_encode = F.col("change").isin("new", "reencoded")
+    encoded = planned.where(to_encode).withColumn(
+        "embedding", encode(input_text(F.col("document"), F.col("metadata"))))
+    _write(planned.where(~to_encode).unionByName(encoded), path, "errorifexists", ["change"])
+    return stored.sparkSession.read.parquet(path)
+
+
 def get_records(collection: DataFrame, ids: list[str] | DataFrame, include: list[str] = DEFAULT_INCLUDE) -> DataFrame:
     """Records whose id is requested, with `include` fields; unknown ids give no row.
 

@@ -7,7 +7,7 @@ plain Column expressions, so composing them costs one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptlake.functions import text as tx
@@ -26,6 +26,13 @@ def embedding_inputs(latest: DataFrame) -> DataFrame:
     )
 
 
+def record_input(config: str, document: Column, metadata: Column) -> Column:
+    """The input text of a stored collection record under `config`."""
+    if config == "config_a":
+        return tx.input_content_only(document)
+    return tx.input_with_context(*(metadata[c] for c in ("title", "category", "subcategory", "tags")), document)
+
+
 def inputs_long(inputs: DataFrame, keep: list[str] = []) -> DataFrame:
     """(id, config, text) and the `keep` columns: one row per record and configuration."""
     pairs = F.array(*[

@@ -38,6 +38,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_collections": vectors.LOAD_COLLECTIONS_SQL,
     "fetch_records_by_id": vectors.FETCH_RECORDS_BY_ID_SQL,
     "collection_add_incremental": vectors.COLLECTION_ADD_INCREMENTAL_SQL,
+    "refresh_search_collections": vectors.REFRESH_SEARCH_COLLECTIONS_SQL,
     "config_vector_agreement": vectors.CONFIG_VECTOR_AGREEMENT_SQL,
     "cosine_top_k": retrieval.COSINE_TOP_K_SQL,
     "filtered_search": retrieval.FILTERED_SEARCH_SQL,

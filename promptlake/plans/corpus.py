@@ -491,18 +491,18 @@ WITH {_EXPORT_RECORDS}
 SELECT * FROM records
 """
 
-_MERGED = f"""{_EXPORT_RECORDS},
+MERGED = f"""{_EXPORT_RECORDS},
 pooled AS (SELECT {", ".join(PROMPT_COLUMNS)} FROM prompts
            UNION ALL SELECT {", ".join(PROMPT_COLUMNS)} FROM records),
 {sp.LATEST.replace("FROM prompts)", "FROM pooled)")}"""
 
 MERGE_EXPORTS_INTO_CORPUS_SQL = f"""
-WITH {_MERGED}
+WITH {MERGED}
 SELECT {", ".join(PROMPT_COLUMNS)} FROM latest
 """
 
 STREAM_INGEST_PROMPT_EXPORTS_SQL = f"""
-WITH {_MERGED}
+WITH {MERGED}
 SELECT id, version, likes, created_at, title, content, category, subcategory, tags, placeholders, language FROM latest
 """
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptlake.functions.hashing import HASH_DIM
+from promptlake.functions.hashing import HASH_DIM, hash_embedding
 from promptlake.operators import vectors as vo
 from promptlake.operators.collections import (
-    add_to_collection, collection_records, create_collection, get_records, open_collection)
+    RECORD_COLUMNS, add_to_collection, collection_records, create_collection, get_records, open_collection,
+    refresh_collection)
 from promptlake.operators.encoding import embed_text as embed_column
 from promptlake.operators.encoding import encode_inputs, hash_vectors, hashing_encoder
-from promptlake.operators.inputs import CONFIGS
+from promptlake.operators.inputs import CONFIGS, record_input
 from promptlake.operators.revisions import merge_revisions
 from promptlake.plans import sql_parts as sp
+from promptlake.plans.corpus import MERGED
 from promptlake.plans.tables import (
     STORED_MODEL, collections, inputs, latest_prompts, prompts, stored_vectors)
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
@@ -139,6 +143,29 @@ def collection_add_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     return out
 
 
+def refresh_search_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hashing-encoded collections after a delivery of exports, and what it changed in each record.
+
+    Both collections are first built from the corpus, then refreshed with the
+    corpus that the exports were merged into.
+    """
+    root = fresh_dir(spark, "refreshed_collections")
+    exported, _ = parse_export_lines(read_table(spark, tables_dir, "prompt_exports"))
+    fields = F.struct("title", "category", "subcategory", "tags").alias("metadata")
+    before = latest_prompts(spark, tables_dir).select("id", F.col("content").alias("document"), fields)
+    after = materialize(merge_revisions(prompts(spark, tables_dir), exported.select(*PROMPT_COLUMNS)).select(
+        "id", F.col("content").alias("document"), fields))
+    out = None
+    for cfg in CONFIGS:
+        text = partial(record_input, cfg)
+        built = before.withColumn("embedding", hash_embedding(text(F.col("document"), F.col("metadata"))))
+        stored = create_collection(materialize(built), f"{root}/{cfg}/built", HASH_DIM)
+        coll = refresh_collection(stored, after, f"{root}/{cfg}/refreshed", text, hash_embedding)
+        coll = coll.select(F.lit(cfg).alias("collection"), *RECORD_COLUMNS, "change")
+        out = coll if out is None else out.unionByName(coll)
+    return out
+
+
 def config_vector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id stored in both collections: cosine between its two vectors."""
     recs = collections(spark, tables_dir)
@@ -233,3 +260,25 @@ docs_src AS (SELECT id, 'config_a' AS config, text_config_a AS t FROM inputs
 {sp.dense("dd", "docs_src", ["id", "config"], "hd")}
 SELECT id, 'hashing-384' AS model, config, embedding FROM dd
 """
+
+_STARTED = sp.LATEST.replace("latest AS", "started AS")
+_STARTED_INPUTS = sp.INPUTS.replace("inputs AS", "started_inputs AS").replace("FROM latest", "FROM started")
+_RECORD = "struct_pack(title := {0}.title, category := {0}.category, subcategory := {0}.subcategory, tags := {0}.tags)"
+
+REFRESH_SEARCH_COLLECTIONS_SQL = f"""
+WITH {_STARTED}, {_STARTED_INPUTS}, {MERGED}, {sp.INPUTS},
+docs_src AS (SELECT id, 'config_a' AS config, text_config_a AS t FROM inputs
+             UNION ALL SELECT id, 'config_b', text_config_b FROM inputs),
+started_src AS (SELECT id, 'config_a' AS config, text_config_a AS t FROM started_inputs
+                UNION ALL SELECT id, 'config_b', text_config_b FROM started_inputs),
+{sp.hashed("hd", "docs_src", ["id", "config"], "t")},
+{sp.dense("dd", "docs_src", ["id", "config"], "hd")}
+SELECT dd.config AS collection, n.id, n.content AS document, dd.embedding, {_RECORD.format("n")} AS metadata,
+       CASE WHEN o.id IS NULL THEN 'new' WHEN s.t <> d.t THEN 'reencoded'
+            WHEN n.content IS DISTINCT FROM o.content OR n.title IS DISTINCT FROM o.title
+              OR n.category IS DISTINCT FROM o.category OR n.subcategory IS DISTINCT FROM o.subcategory
+              OR n.tags IS DISTINCT FROM o.tags THEN 'updated'
+            ELSE 'unchanged' END AS change
+FROM dd JOIN inputs n USING (id) JOIN docs_src d ON d.id = dd.id AND d.config = dd.config
+LEFT JOIN started_inputs o ON o.id = dd.id LEFT JOIN started_src s ON s.id = dd.id AND s.config = dd.config
+"""

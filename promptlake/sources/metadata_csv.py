@@ -60,15 +60,22 @@ def write_metadata_csv(df: DataFrame, path: str) -> None:
         .csv(path))
 
 
-def read_metadata_csv(spark: SparkSession, path: str, schema: T.StructType = METADATA_SCHEMA) -> DataFrame:
-    """Read a file written by `write_metadata_csv` back with a declared schema."""
+def read_metadata_csv(spark: SparkSession, path: str, schema: T.StructType = METADATA_SCHEMA, *,
+                      with_positions: bool = False) -> DataFrame:
+    """Read files written by `write_metadata_csv` back with a declared schema.
+
+    With positions, `path` and `order` tell each record's file and, by
+    comparison within that file, its place.
+    """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.ArrayType) else f
         for f in schema.fields
     ])
     raw = (spark.read.schema(text_schema).options(**_CSV_OPTIONS)
-           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
-    return raw.select(*[
+           .option("multiLine", "true").option("mode", "FAILFAST")
+           .option("recursiveFileLookup", "true").csv(path))
+    places = [F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("order")]
+    return raw.select(*(places if with_positions else []), *[
         F.from_json(F.col(f.name), f.dataType).alias(f.name) if isinstance(f.dataType, T.ArrayType)
         else _unescape(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name)

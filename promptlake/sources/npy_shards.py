@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _ROWS_SCHEMA = "path string, pos bigint, embedding array<float>"
@@ -42,8 +42,23 @@ def read_npy_shards(spark: SparkSession, path: str, glob: str = "*.npy") -> Data
 def attach_ids(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Join matrix rows to ids through (shard, pos) → id.
 
-    `positions` has shard (the file name without folders), pos and id.  A row
-    without a companion entry is dropped; use an anti join to report them.
+    `positions` has shard, pos and id; shard is the end of the file's path,
+    as many parts of it as the companion table uses (``x.npy``, ``a/x.npy``),
+    the same number in every row.  A row without a companion entry is
+    dropped; use an anti join to report them.
     """
-    keyed = rows.withColumn("shard", F.element_at(F.split(F.col("path"), "/"), -1))
+    parts = positions.select(F.size(F.split("shard", "/")).alias("n")).first()
+    name = F.substring_index("path", "/", -(parts["n"] if parts else 1))
+    keyed = rows.withColumn("shard", name)
     return keyed.join(positions, ["shard", "pos"], "inner").select("id", "shard", "pos", "embedding")
+
+
+def number_rows(rows: DataFrame, file_col: str, pos_col: str) -> DataFrame:
+    """`rows` with `row`, their place from 0 when the files are read one after the other in path order.
+
+    Only row counts per file meet in one task.
+    """
+    earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows")).select(
+        file_col, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return rows.join(files, file_col).withColumn("row", F.col("_start") + F.col(pos_col)).drop("_start")

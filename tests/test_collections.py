@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from promptlake.operators.collections import (
-    CollectionError, add_to_collection, create_collection, get_records, open_collection)
+    CollectionError, add_to_collection, create_collection, get_records, open_collection, refresh_collection)
 from promptlake.runtime import work_root
 
 SCHEMA = ("id string, document string, embedding array<float>, "
@@ -52,3 +53,26 @@ def test_fetch_with_chosen_fields(spark):
     ids = spark.createDataFrame([("b",), ("b",), ("zz",)], "id string")
     got = get_records(coll, ids, ["embedding"]).collect()
     assert [(r.id, list(r.embedding)) for r in got] == [("b", [1.0, 1.0, 1.0])]
+
+
+def test_refresh_encodes_only_new_and_changed_texts(spark):
+    stored = create_collection(_records(spark, ["same", "moved", "edited", "absent"]), _path(spark), 3)
+    meta = ("t", "c", None, ["x", None])
+    delivered = spark.createDataFrame(
+        [("same", "dsame", meta), ("moved", "dmoved", ("t", "other", None, [])), ("edited", None, meta),
+         ("fresh", "four", meta)], "id string, document string, " + SCHEMA[SCHEMA.index("metadata"):])
+
+    def text(document, metadata):
+        return F.coalesce(document, F.lit(""))
+
+    def encode(texts):
+        return F.array(F.length(texts).cast("float"))
+
+    fresh = refresh_collection(stored, delivered, _path(spark), text, encode)
+    got = {r.id: (r.document, r.metadata.category, list(r.embedding), r.change) for r in fresh.collect()}
+    assert got == {"same": ("dsame", "c", [1.0] * 3, "unchanged"), "moved": ("dmoved", "other", [1.0] * 3, "updated"),
+                   "edited": (None, "c", [0.0], "reencoded"), "absent": ("dabsent", "c", [1.0] * 3, "unchanged"),
+                   "fresh": ("four", "c", [4.0], "new")}
+    again = refresh_collection(fresh.drop("change"), delivered, _path(spark), text, encode)
+    assert {r.change for r in again.collect()} == {"unchanged"}
+    assert again.drop("change").exceptAll(fresh.drop("change").select(*again.drop("change").columns)).count() == 0
