@@ -194,11 +194,15 @@ def merge_exports_into_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
 def profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profile as one long report of (section, item, measure, value) rows.
 
-    The corpus is checkpointed once, so every section reads the same snapshot
-    instead of scanning and parsing the source again.
+    Each section scans only the columns it measures.  The latest revisions,
+    which take a shuffle of the corpus to find, are written once with the
+    columns that the examples come from.
     """
-    raw = materialize(prompts(spark, tables_dir))
-    latest = materialize(latest_revisions(raw))
+    raw = prompts(spark, tables_dir)
+    latest = write_and_read(
+        latest_revisions(raw).select("id", "title", "content", "category", "subcategory", "has_placeholders",
+                                     "placeholders"),
+        fresh_dir(spark, "profile_examples"))
 
     def long(df: DataFrame, section: str, item: str | None, measures: list[str]) -> DataFrame:
         item_col = F.col(item).cast("string") if item else F.lit("")
