@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from promptlake.functions.hashing import hash_embedding
 from promptlake.operators import requests as rq
 from promptlake.operators import search as sr
 from promptlake.operators import validation as vd
@@ -60,6 +61,25 @@ def test_category_exposure(spark):
                    ("y", "coding"): (2, 0, 2, 0.5, None), ("y", ""): (2, 0, 2, 0.5, None)}
 
 
+def test_requests_answered_from_chosen_cells(spark):
+    texts = ["red apple", "red pear", "red plum", "red fig"]
+    docs = spark.createDataFrame([("config_a", f"d{i}", t, "fruit", ["x"], i % 2) for i, t in enumerate(texts)],
+                                 "config string, id string, text string, category string, tags array<string>, cell long")
+    docs = docs.withColumn("embedding", hash_embedding("text")).drop("text")
+    log = spark.createDataFrame([(1, 1, DAY1, DAY1, "Red  pear", "config_a", 4, None, None),
+                                 (2, 1, DAY1, DAY1, " ", "config_a", 4, None, None)],
+                                "request_id long, session_id long, issued_at timestamp, received_at timestamp, "
+                                "query_text string, config string, top_k int, filter_category string, filter_tag string")
+    exact = rq.answer(log, docs)
+    every = rq.answer(log, docs, lambda q: q.withColumn("probe_cells", F.array(F.lit(0), F.lit(1)).cast("array<long>")))
+    odd = rq.answer(log, docs, lambda q: q.withColumn("probe_cells", F.array(F.lit(1)).cast("array<long>")))
+    assert sorted(every.collect()) == sorted(exact.collect())
+    assert exact.where("rank = 1").first().id == "d1" and exact.count() == 4
+    assert {r.id for r in odd.collect()} == {"d1", "d3"}
+    assert (rq.answer_recall(every, exact), rq.answer_recall(odd, exact)) == (1.0, 0.5)
+    assert rq.answer_recall(odd, exact.limit(0)) == 1.0
+
+
 def test_vector_health(spark):
     nan = float("nan")
     rows = [("a", [3.0, 4.0], DAY1), ("a", [3.0, 4.0], DAY1), ("a", [6.0, 8.0], DAY2), ("b", None, DAY1),
