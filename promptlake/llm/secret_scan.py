@@ -1,6 +1,7 @@
 """Find credentials in texts: a wide pattern for candidates, a random forest against false alarms.
 
-The pattern takes every long run of key-like characters, which also matches
+The pattern takes every value assigned to a credential word, every private key
+block and every long run of key-like characters, which also matches settings,
 card numbers, identifiers and shouted words.  A random forest trained on
 findings that people have labelled tells these from real secrets by the
 candidate's length and characters, by how much of it is made of dictionary
@@ -21,9 +22,25 @@ from pyspark.sql import functions as F
 from promptlake.llm.columns import text_or_empty
 from promptlake.runtime import fresh_dir, write_and_read
 
-# A run of at least 12 key characters that has a digit, or at least 16 capitals in a row.
+# Words near a value that speak for a credential, and words that speak for a made-up example.
+SECRET_WORDS = "key|token|secret|pass(?:word|wd|phrase|code)?|pwd|auth|credential|bearer|login"
+EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|test|fixture|docs?"
+
+# A run of at least 12 key characters that has a digit, turns from small letters to capitals twice, or has at least
+# 16 capitals in a row.
 KEY_CHARACTERS = "A-Za-z0-9+/_-"
-CANDIDATE = (rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{{16}})[{KEY_CHARACTERS}]{{12,}}")
+KEY_RUN = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{{16}}|(?:[A-Za-z+/_-]*?[a-z][A-Z]){{2}})[{KEY_CHARACTERS}]{{12,}}"
+KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?s:.*?)-----END [A-Z ]*-----"
+# A name with a credential word in it and the sign that assigns to it.  The sign is looked for first, as few words have one.
+_SIGN = r"[\"'\])]*+[ \t]*+(?::=|=>|==?|:)"
+_NAME = rf"(?<![\w.-])(?=[\w.-]++{_SIGN})(?=[\w.-]*?(?i:{SECRET_WORDS}))[\w.-]++{_SIGN}"
+ASSIGNMENT = rf"{_NAME}[ \t]*+(?i:(?:bearer|basic|token)[ \t]++)?+[\"'`]?+"
+# A quoted value ends at its quote or line, another one at white space, without the punctuation before that.
+# An assignment within the value is a candidate of its own.
+_UNESCAPED = r"(?<!(?<!\\)\\)"
+ASSIGNED = (ASSIGNMENT + "(?:" + "|".join(rf"(?<={q})[^\n{q}][^\n]*?(?={_UNESCAPED}{q}|\n|\z)" for q in "\"'`")
+            + rf"|(?<![\"'`])(?![^\w\s]*+{_NAME})\S*[^\s,;.:)\]}}>\"'`])")
+CANDIDATE = f"(?:{ASSIGNED}|{KEY_BLOCK}|{KEY_RUN})"
 CONTEXT_CHARS = 40
 # A letter run is a dictionary word if it stands alone in the texts this often.
 DICTIONARY_COUNT = 20
@@ -32,10 +49,6 @@ TRAINING_ROWS = 50_000
 TREES = 40
 DEPTH = 8
 
-# Words near a value that speak for a credential, and words that speak for a made-up example.
-SECRET_WORDS = "key|token|secret|password|passwd|pwd|auth|credential|bearer|login"
-EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|test|fixture|docs?"
-
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
     """(id, start, candidate, before, after, path) of every candidate; `start` counts characters from 1."""
@@ -51,7 +64,7 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
     found = (docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), pieces.alias("pieces"))
              .select("id", "path", F.inline(F.arrays_zip(F.col("pieces").alias("piece"),
                                                          lengths["ends"].alias("end"), following.alias("after"))))
-             .withColumn("candidate", F.regexp_extract("piece", rf"{CANDIDATE}\z", 0))
+             .withColumn("candidate", F.regexp_replace(F.regexp_extract("piece", rf"{CANDIDATE}\z", 0), rf"\A{ASSIGNMENT}", ""))
              .where("candidate <> ''"))
     size = F.length("candidate")
     before = F.right(F.substring(F.col("piece"), F.lit(1), F.length("piece") - size), F.lit(CONTEXT_CHARS))
@@ -87,7 +100,7 @@ def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFra
                                                        lambda i: F.substring(text, i, F.lit(2))))) / size,
         "f_dictionary": F.coalesce("_covered", F.lit(0)) / size,
         "f_assigned": F.col("before").rlike(r"[=:]\s*[\"']?\z").cast("double"),
-        "f_secret_word": F.lower("before").rlike(rf"(?:{SECRET_WORDS})\W*\z").cast("double"),
+        "f_secret_word": F.lower("before").rlike(rf"(?:{SECRET_WORDS})[\w.-]*\W*\z").cast("double"),
         "f_example_word": near.rlike(rf"\b(?:{EXAMPLE_WORDS})\b").cast("double"),
         "f_path_depth": F.regexp_count(path, F.lit("/")).cast("double"),
         "f_example_path": path.rlike(rf"\b(?:{EXAMPLE_WORDS})").cast("double"),
