@@ -20,7 +20,7 @@ from promptlake.runtime import fresh_dir, materialize, read_table, write_and_rea
 TOP_K = 10
 # Probe counts whose recall is measured, besides probing every cell.
 RECALL_PROBES = (1, 2, 4, 8)
-# Cells in which a record looks for related records.
+# Cells in which a record looks for related records at least; with more cells the default share of them is larger.
 RELATED_PROBES = 16
 # Fields of the latest record that split a search by language and difficulty.
 SPLIT_FIELDS = ["language", "difficulty"]
@@ -74,7 +74,7 @@ def related_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = fresh_dir(spark, "related_prompts")
     records, centroids = _index(spark, tables_dir, f"{out}/index")
-    probes = {g: min(n, RELATED_PROBES) for g, n in _cells(centroids).items()}
+    probes = {g: max(min(n, RELATED_PROBES), ivf.default_probes(n)) for g, n in _cells(centroids).items()}
     # One more than wanted, since a record usually finds itself.
     queries = records.select("config", F.col("id").alias("query_id"), "embedding", F.lit(TOP_K + 1).alias("k"))
     near = materialize(ivf.search_probed_cells(records, centroids, queries, probes))
