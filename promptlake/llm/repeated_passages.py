@@ -1,8 +1,8 @@
 """Remove passages that repeat across documents, by sliding spans of sentences.
 
-A span is a run of consecutive sentences: at least two, and as many more as it
-takes to reach a minimum number of words, so that chance repeats of short
-phrases don't count.  The hashes of all spans of the corpus are joined.  The
+A span is a run of consecutive sentences, as many as it takes to reach a minimum
+number of words, so that chance repeats of short phrases don't count.  One long
+sentence can be a span.  The hashes of all spans of the corpus are joined.  The
 first occurrence of a span stays; of every other occurrence, all sentences are
 removed.
 """
@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from promptlake.llm.columns import text_or_empty, unused_names
 from promptlake.runtime import fresh_dir, write_and_read
 
-MIN_SENTENCES = 2
+MIN_SENTENCES = 1
 MIN_WORDS = 20
 BATCH_SPANS = 1 << 16
 
-# A sentence ends after closing punctuation followed by white space, or at a line break.
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?。]+[\"')\]]*(?=\s)|\n|$)\s*")
+# A sentence ends after closing punctuation followed by white space, after a full-width mark, or at a line break.
+_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]*[。！？｡][.!?。！？｡]*[\"')\]」』”’）]*|[.!?]+[\"')\]]*(?=\s)|\n|$)\s*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: no spaces part their words, of about two letters each.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED_WORD = 2
 
 
 def split_sentences(text: str) -> list[str]:
@@ -34,6 +37,11 @@ def split_sentences(text: str) -> list[str]:
     return [match.group() for match in _SENTENCE.finditer(text) if match.group()]
 
 
+def count_words(sentence: str, words: list[str]) -> int:
+    """The size of a sentence in words, where `words` are its parts between spaces."""
+    return len(words) if sentence.isascii() else max(len(words), len(_UNSPACED.findall(sentence)) // UNSPACED_WORD)
+
+
 def spans(sentences: list[str], min_sentences: int, min_words: int) -> list[tuple[int, int, int]]:
     """(first sentence, sentences, hash) of every span.
 
@@ -43,7 +51,7 @@ def spans(sentences: list[str], min_sentences: int, min_words: int) -> list[tupl
     """
     plain = [sentence.split() for sentence in sentences]
     joined = " ".join(" ".join(words) for words in plain if words)
-    words = list(accumulate(map(len, plain), initial=0))
+    words = list(accumulate(map(count_words, sentences, plain), initial=0))
     begins = list(accumulate((sum(map(len, w)) + len(w) for w in plain), initial=0))
     runs, first, end = set(), 0, 0
     for start in range(len(sentences) - min_sentences + 1):
