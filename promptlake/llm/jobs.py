@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptlake.llm.benchmark_overlap import benchmark_overlap
 from promptlake.llm.columns import text_or_empty, word_count
 from promptlake.llm.exact_dedup import mark_duplicates
 from promptlake.llm.inner_product import top_inner_products
@@ -116,3 +117,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others, by exact inner product."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return top_inner_products(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words repeat ten words or more of a benchmark item, and which items."""
+    found = benchmark_overlap(read_table(spark, tables_dir, "documents"), "doc_id", "text",
+                              read_table(spark, tables_dir, "benchmark"), "item_id", "text")
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
