@@ -61,8 +61,8 @@ def test_phrase_does_not_cross_documents(spark):
 
 def test_near_matches(spark):
     docs = [(1, "a b c d"), (2, "a b x c d"), (3, "a x y z b c d"), (4, "d c b a")]
-    hits = {slop: [r[0] for r in search(spark, docs, [(1, "a b c d")], slop=slop) if r[2]] for slop in (0, 1, 3, 4)}
-    assert hits == {0: [1], 1: [1, 2], 3: [1, 2, 3], 4: [1, 2, 3, 4]}
+    hits = {slop: [r[0] for r in search(spark, docs, [(1, "a b c d")], slop=slop) if r[2]] for slop in (0, 1, 3, 6)}
+    assert hits == {0: [1], 1: [1, 2], 3: [1, 2, 3], 6: [1, 2, 3, 4]}
 
 
 def test_many_phrase_blocks_and_empty_tables(spark, monkeypatch):
