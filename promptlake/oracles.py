@@ -41,6 +41,7 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_search_collections": vectors.REFRESH_SEARCH_COLLECTIONS_SQL,
     "config_vector_agreement": vectors.CONFIG_VECTOR_AGREEMENT_SQL,
     "cosine_top_k": retrieval.COSINE_TOP_K_SQL,
+    "word_search": retrieval.WORD_SEARCH_SQL,
     "filtered_search": retrieval.FILTERED_SEARCH_SQL,
     "metadata_search": retrieval.METADATA_SEARCH_SQL,
     "rerank_by_engagement": retrieval.RERANK_BY_ENGAGEMENT_SQL,

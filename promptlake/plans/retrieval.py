@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from promptlake.functions import text as tx
 from promptlake.functions.hashing import HASH_MODEL
+from promptlake.operators import compressed as cp
 from promptlake.operators import evaluation as ev
 from promptlake.operators import ivf
 from promptlake.operators import search as sr
+from promptlake.operators import word_search as ws
 from promptlake.operators.frames import ranked_top_per_group
+from promptlake.operators.inputs import inputs_long
 from promptlake.plans import sql_parts as sp
 from promptlake.plans.tables import (
     STORED_MODEL, collection_vectors, collections, eval_query_vectors, hashed_eval_queries,
-    hashing_collection_vectors, latest_prompts)
+    hashing_collection_vectors, inputs, latest_prompts)
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
 
 TOP_K = 10
@@ -36,6 +39,22 @@ def cosine_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.search_top_k(records, _queries(spark, tables_dir))
 
 
+def word_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 records per configuration that match the words of each evaluation query best."""
+    postings, words = ws.build_word_index(inputs_long(inputs(spark, tables_dir)), fresh_dir(spark, "word_index"))
+    queries = read_table(spark, tables_dir, "eval_queries").select("query_id", F.col("query_text").alias("text"))
+    return ws.search_words(postings, words, queries, TOP_K)
+
+
+def compressed_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 per evaluation query vector, found through 48-byte codes and settled by exact cosine."""
+    root = fresh_dir(spark, "vector_codes")
+    records = materialize(collection_vectors(spark, tables_dir).select("config", "id", "embedding"))
+    codebooks = write_and_read(cp.learn_codebooks(records), f"{root}/codebooks")
+    codes = write_and_read(cp.encode_vectors(records, codebooks), f"{root}/codes", partition_by=["config"])
+    return cp.search_codes(codes, codebooks, records, eval_query_vectors(spark, tables_dir), TOP_K)
+
+
 def _filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "eval_queries")
     return q.select("query_id", tx.normalize_label("filter_category").alias("filter_category"),
@@ -255,6 +274,24 @@ SELECT config, query_id, language, difficulty, rank::BIGINT AS rank, id, score F
   FROM s) WHERE rank <= 10
 """
 
+WORD_SEARCH_SQL = f"""
+WITH {sp.LATEST}, {sp.INPUTS},
+d AS (SELECT 'config_a' AS config, id, regexp_extract_all(lower(text_config_a), '[\\pL\\pN]+') AS tok FROM inputs
+      UNION ALL SELECT 'config_b', id, regexp_extract_all(lower(text_config_b), '[\\pL\\pN]+') FROM inputs),
+size AS (SELECT config, count(*) AS n, avg(len(tok)) AS mean_length FROM d GROUP BY config),
+p AS (SELECT config, id, token, count(*) AS tf, any_value(length) AS length
+      FROM (SELECT config, id, len(tok) AS length, unnest(tok) AS token FROM d) GROUP BY config, id, token),
+w AS (SELECT config, token, count(*) AS df FROM p GROUP BY config, token),
+q AS (SELECT DISTINCT query_id, token FROM (
+  SELECT query_id, unnest(regexp_extract_all(lower(query_text), '[\\pL\\pN]+')) AS token FROM eval_queries)),
+s AS (SELECT config, query_id, id, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2
+             / (tf + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+      FROM q JOIN w USING (token) JOIN size USING (config) JOIN p USING (config, token) GROUP BY config, query_id, id)
+SELECT config, query_id, rank::BIGINT AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY config, query_id ORDER BY score DESC, id) AS rank FROM s)
+WHERE rank <= 10
+"""
+
 RERANK_BY_ENGAGEMENT_SQL = f"""
 WITH {sp.TOP10},
 e AS (SELECT id, greatest(coalesce(likes, 0), 0) AS likes, greatest(coalesce(upvotes, 0), 0) AS upvotes,

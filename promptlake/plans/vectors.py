@@ -14,7 +14,8 @@ from promptlake.operators.collections import (
     refresh_collection)
 from promptlake.operators.encoding import embed_text as embed_column
 from promptlake.operators.encoding import encode_inputs, hash_vectors, hashing_encoder
-from promptlake.operators.inputs import CONFIGS, record_input
+from promptlake.operators.inputs import CONFIGS, INPUT_COLUMNS, record_input
+from promptlake.operators.learned_encoder import LEARNED_DIM, LEARNED_MODEL, batch_encoder, learn_encoder
 from promptlake.operators.revisions import merge_revisions
 from promptlake.plans import sql_parts as sp
 from promptlake.plans.corpus import MERGED
@@ -33,17 +34,18 @@ def encode_corpus_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_vectors(spark, path)
 
 
-def encode_corpus(spark: SparkSession, tables_dir: str, make_encoder=None, model: str = "hashing-384-udf",
-                  dim: int = HASH_DIM) -> DataFrame:
+def encode_corpus(spark: SparkSession, tables_dir: str, make_encoder=None, model: str = LEARNED_MODEL,
+                  dim: int = LEARNED_DIM) -> DataFrame:
     """Both input texts of every latest record through a pluggable encoder, stored by model and config.
 
     `make_encoder` builds the model once per Python worker (for example
-    ``onnx_sentence_encoder(model_path, tokenizer_path)``); without one the
-    feature-hashing encoder runs through the same batched path.
+    ``onnx_sentence_encoder(model_path, tokenizer_path)``); without one, an
+    encoder learned from the texts runs through the same batched path.
     """
     path = fresh_dir(spark, "encoded_vectors")
-    vectors = encode_inputs(inputs(spark, tables_dir), make_encoder or (lambda: hashing_encoder(dim)), model, dim)
-    write_vectors(vectors, path)
+    texts = materialize(inputs(spark, tables_dir).select("id", *INPUT_COLUMNS.values()))
+    make_encoder = make_encoder or batch_encoder(spark, learn_encoder(texts, INPUT_COLUMNS["config_b"], dim))
+    write_vectors(encode_inputs(texts, make_encoder, model, dim), path)
     return read_vectors(spark, path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from promptlake.operators import ivf
@@ -34,6 +35,28 @@ def test_partition_is_converged(spark):
         assert np.allclose(np.linalg.norm(x, axis=1), 1.0)
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 9, None])
+def test_repeated_vectors_get_fewer_cells(spark, distinct):
+    draw = np.random.default_rng(3)
+    some = draw.normal(size=(distinct or 200, 8))
+    # Without a number of distinct vectors, a third of all are equal.
+    pick = (lambda i: i % distinct) if distinct else (lambda i: 0 if i % 3 == 0 else i)
+    vectors = spark.createDataFrame([("g", f"{i:03d}", some[pick(i)].tolist()) for i in range(200)],
+                                    "config string, id string, embedding array<double>")
+    records, centroids = ivf.build_ivf(vectors)
+    found = records.toPandas()
+    cells = found["cell"].nunique()
+    assert cells == centroids.count() and set(found["cell"]) == set(range(cells))
+    assert cells <= min(distinct or 14, 14) and (distinct != 1 or cells == 1)
+    x = np.vstack(found["embedding"])
+    means = np.vstack([x[found["cell"] == c].mean(axis=0) for c in range(cells)])
+    own = (x * means[found["cell"]]).sum(axis=1)
+    assert np.allclose(own, (x @ means.T).max(axis=1))
+    queries = vectors.limit(5).select("config", F.col("id").alias("query_id"), "embedding", F.lit(10).alias("k"))
+    every = ivf.search_probed_cells(records, centroids, queries, {"g": cells})
+    assert sorted(every.collect()) == sorted(sr.search_top_k(vectors, queries).collect())
+
+
 def test_probing_every_cell_is_exact(spark):
     vecs = _vectors(spark)
     records, centroids = ivf.build_ivf(vecs)
