@@ -10,6 +10,7 @@ from promptlake.operators import validation as vd
 from promptlake.plans import sql_parts as sp
 from promptlake.operators import inputs as ip
 from promptlake.operators.revisions import latest_revisions, merge_revisions
+from promptlake.operators.tags import tag_associations as find_associations
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
 from promptlake.sources.corpus import METADATA_FIELDS, PROMPT_COLUMNS, PROMPT_FIELDS, SEMANTIC_FIELDS
@@ -68,6 +69,11 @@ def top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.top_tags(prompts(spark, tables_dir))
 
 
+def tag_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tags go together in the latest records, and how strongly."""
+    return find_associations(latest_prompts(spark, tables_dir).select("tags"))
+
+
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three records in id order."""
     return pf.head_rows(prompts(spark, tables_dir), 3)

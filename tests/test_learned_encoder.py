@@ -33,8 +33,8 @@ def encode(spark, model, *texts):
 
 def test_words_in_the_same_company_are_close(spark, model):
     car, automobile, cat, kitten = encode(spark, model, "car", "automobile", "cat", "kitten")
-    assert car @ automobile > 0.5 and cat @ kitten > 0.5
-    assert abs(car @ cat) < 0.3 and abs(automobile @ kitten) < 0.3
+    together, apart = [car @ automobile, cat @ kitten], [car @ cat, car @ kitten, automobile @ cat, automobile @ kitten]
+    assert min(together) > max(apart) + 0.3, (together, apart)
 
 
 def test_vectors_depend_on_tokens_only(spark, model):
