@@ -23,7 +23,7 @@ STEPS = 300
 # How strongly weights are held small; those of the engagement signals more so, unless there are many more pairs than
 # this to learn from.
 PENALTY = 1e-3
-PRIOR_PAIRS = 100
+PRIOR_PAIRS = 20
 # Share of a hit's similarity in its value; the rest is held against its likeness to earlier picks.
 RELEVANCE = 0.7
 # Most similar records that a varied list is first picked from.
