@@ -212,14 +212,25 @@ def filter_labels(category: Column | str, tags: Column | str) -> Column:
     return F.array_compact(F.concat(F.array(F.concat(F.lit("category="), category)), F.coalesce(named, F.array())))
 
 
-def record_labels(records: DataFrame) -> DataFrame:
-    """Records with the `labels` that filtered queries can ask for."""
-    return filter_columns(records).withColumn("labels", filter_labels(F.col("category_norm"), F.col("tags_norm")))
-
-
-def query_labels(queries: DataFrame) -> DataFrame:
-    """Queries with the `labels` they ask for, from their normalised filter_category and filter_tag."""
-    return queries.withColumn("labels", filter_labels(F.col("filter_category"), F.array("filter_tag")))
+def search_filtered(records: DataFrame, queries: DataFrame, *, key_col: str = "query_id",
+                    with_cells: bool = False) -> DataFrame:
+    """``search_top_k`` within each query's filters: (config, key, rank, id, score).
+
+    `records` have category and tags; `queries` have filter_category and
+    filter_tag, normalised, null where anything will do.  Every record lies on
+    the shelf of its category and on the shelf of all records.  A query reads
+    one shelf, so records of other categories are never scored for it, and
+    shelves that no query reads are dropped before any vector is shuffled.
+    """
+    any_category = F.lit(None).cast("string")
+    name = lambda c: F.concat(F.lit("category="), c)
+    shelves = F.array_compact(F.array(F.lit(""), name(F.col("category_norm"))))
+    recs = filter_columns(records).withColumn("labels", filter_labels(any_category, F.col("tags_norm")))
+    asked = queries.withColumns({"_shelf": F.coalesce(name(F.col("filter_category")), F.lit("")),
+                                 "labels": filter_labels(any_category, F.array("filter_tag"))})
+    found = search_top_k(recs.withColumn("_shelf", F.explode(shelves)), asked, group_cols=["config", "_shelf"],
+                         key_col=key_col, with_filters=True, with_cells=with_cells)
+    return found.drop("_shelf")
 
 
 def filter_columns(records: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def filtered_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 per evaluation query among the records that meet its metadata filters."""
     queries = _queries(spark, tables_dir).join(_filters(spark, tables_dir), "query_id")
     records = materialize(collection_vectors(spark, tables_dir))
-    return sr.search_top_k(sr.record_labels(records), sr.query_labels(queries), with_filters=True)
+    return sr.search_filtered(records, queries)
 
 
 def search_by_language_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,10 @@ def _data(spark, seed=3, n=300, nq=40, dim=8):
     return records, queries, rdf.repartition(4), qdf.repartition(3)
 
 
+def _asked(queries):
+    return queries.withColumn("labels", sr.filter_labels(F.col("filter_category"), F.array("filter_tag")))
+
+
 def _labelled(records):
     return records.withColumn("labels", sr.filter_labels(F.col("category_norm"), F.col("tags_norm")))
 
@@ -84,7 +88,7 @@ def test_top_k_matches_brute_force(spark, plan):
 @pytest.mark.parametrize("plan", [dict(), dict(record_block_rows=31, query_block_rows=9)])
 def test_filtered_top_k_matches_brute_force(spark, plan):
     records, queries, rdf, qdf = _data(spark, seed=5)
-    got = _as_dict(sr.search_top_k(_labelled(rdf), sr.query_labels(qdf), with_filters=True, **plan))
+    got = _as_dict(sr.search_top_k(_labelled(rdf), _asked(qdf), with_filters=True, **plan))
     assert got == _brute(records, queries)
 
 
@@ -99,7 +103,7 @@ def test_small_example(spark):
     got = [(r.id, r.score) for r in sr.search_top_k(records, q).orderBy("rank").collect()]
     assert got == [("a", 1.0), ("b", 1.0), ("c", 0.0)]
     q1 = q.withColumn("k", F.lit(1)).withColumn("filter_category", F.lit("y"))
-    got = [r.id for r in sr.search_top_k(_labelled(records), sr.query_labels(q1), with_filters=True).collect()]
+    got = [r.id for r in sr.search_top_k(_labelled(records), _asked(q1), with_filters=True).collect()]
     assert got == ["c"]
 
 
@@ -131,7 +135,7 @@ def test_chunked_scoring_matches_brute_force(spark, monkeypatch):
     records, queries, rdf, qdf = _data(spark, seed=9)
     kernel = sr._block_top_k
     rec = _labelled(rdf).where("config = 'g1'").toArrow()
-    asked = sr.query_labels(qdf).where("config = 'g1' and query_id > 0").toArrow()
+    asked = _asked(qdf).where("config = 'g1' and query_id > 0").toArrow()
     q, r, score = kernel(rec, asked)
     got = {}
     for key, rid, sc in zip(asked["query_id"].take(q).to_pylist(), rec["id"].take(r).to_pylist(), score.tolist()):
