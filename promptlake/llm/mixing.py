@@ -166,11 +166,12 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size: Column, *,
     an empty result.
     """
     spark = docs.sparkSession
-    key, draw = unused_names(docs, "key", "draw")
-    keyed = docs.withColumns({"_size": size.cast("long"), key: source_key(F.col(source_col)),
+    key, draw, words, base, last, source_words, goal = unused_names(
+        docs, "key", "draw", "words", "base", "last", "source_words", "goal")
+    keyed = docs.withColumns({words: size.cast("long"), key: source_key(F.col(source_col)),
                               draw: F.xxhash64(F.lit(seed), F.col(id_col))})
     drawn = write_and_read(keyed.select(F.col(source_col).alias("source"), F.col(key).alias("key"),
-                                        F.col("_size").alias("size"), F.col(draw).alias("draw")),
+                                        F.col(words).alias("size"), F.col(draw).alias("draw")),
                            fresh_dir(spark, "mix_sizes"))
     lengths = write_and_read(drawn.groupBy("source", "key", "size").agg(F.count(F.lit(1)).alias("docs")),
                              fresh_dir(spark, "mix_lengths"))
@@ -185,11 +186,12 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size: Column, *,
         fresh_dir(spark, "mix_plan"))
 
     columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    extra = (F.col(draw).bitwiseXOR(F.lit(-(1 << 63))) <= F.col("last")).cast("int")
-    plan = plan.select(F.col("key").alias(key), F.col("size").alias("_size"), "base", "last")
-    totals = targets.select(F.col("key").alias(key), F.col("source_size").alias("_source_size"),
-                            F.col("target").alias("_target"))
-    return (keyed.join(plan, [key, "_size"], "left").join(totals, key)
-            .select(*columns, F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
-                    F.col("_target").alias("target"),
-                    F.coalesce(F.col("base") + F.coalesce(extra, F.lit(0)), F.lit(1)).cast("int").alias("copies")))
+    extra = (F.col(draw).bitwiseXOR(F.lit(-(1 << 63))) <= F.col(last)).cast("int")
+    plan = plan.select(F.col("key").alias(key), F.col("size").alias(words), F.col("base").alias(base),
+                       F.col("last").alias(last))
+    totals = targets.select(F.col("key").alias(key), F.col("source_size").alias(source_words),
+                            F.col("target").alias(goal))
+    return (keyed.join(plan, [key, words], "left").join(totals, key)
+            .select(*columns, F.col(words).alias("size"), F.col(source_words).alias("source_size"),
+                    F.col(goal).alias("target"),
+                    F.coalesce(F.col(base) + F.coalesce(extra, F.lit(0)), F.lit(1)).cast("int").alias("copies")))

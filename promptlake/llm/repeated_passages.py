@@ -26,7 +26,9 @@ MIN_WORDS = 20
 BATCH_SPANS = 1 << 16
 
 # A sentence ends after closing punctuation followed by white space, after a full-width mark, or at a line break.
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]*[。！？｡][.!?。！？｡]*[\"')\]」』”’）]*|[.!?]+[\"')\]]*(?=\s)|\n|$)\s*")
+# Runs of marks are taken whole, so the time stays in proportion to the text.
+_SENTENCE = re.compile(r"""(?:[^\n.!?。！？｡]++|[.!?]++(?![。！？｡]|["')\]]*+\s))*+
+    (?:[.!?]*+[。！？｡][.!?。！？｡]*+["')\]」』”’）]*+|[.!?]++["')\]]*+|\n|$)\s*+""", re.VERBOSE)
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: no spaces part their words, of about two letters each.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 UNSPACED_WORD = 2
@@ -79,8 +81,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, *, min
     document with the smallest id, and there the earliest.  A text in which
     nothing repeats is unchanged, as are null, empty and short texts.  An
     exact copy of an earlier document loses everything that spans cover.
-    Rows that share an id count as one document as far as their texts agree; a null id comes
-    after all others.  An empty table gives an empty result.
+    Rows that share an id and the text count as one document.  A null id comes after all
+    others, and among rows without ids any one keeps a passage.  An empty table gives an empty
+    result.
     """
     spark = docs.sparkSession
     docs = docs.drop("removed_sentences")
@@ -115,11 +118,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, *, min
     found = write_and_read(
         texts.mapInArrow(hash_spans, f"id {id_type}, row long, first int, count int, span long, again boolean"),
         fresh_dir(spark, "passage_spans"))
-    repeated = (found.groupBy("span").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("times"))
+    # Where no row of a span has an id, the row with the least hash owns it.
+    owner = F.coalesce(F.min_by("row", "id"), F.min("row"))
+    repeated = (found.groupBy("span").agg(owner.alias("owner"), F.count(F.lit(1)).alias("times"))
                 .where("times > 1").select("span", "owner"))
     # Read back from a table, this side gets a shuffle of its own, and Spark can split a hot span in the join.
     repeated = write_and_read(repeated, fresh_dir(spark, "repeated_spans"))
-    later = found.join(repeated, "span").where(F.col("again") | ~F.col("id").eqNullSafe(F.col("owner")))
+    later = found.join(repeated, "span").where(F.col("again") | (F.col("row") != F.col("owner")))
     # A document's cuts are bounded by its own number of sentences, repeated rows giving equal ones.
     cut = (later.select("row", "first", "count").distinct().groupBy(F.col("row").alias(row))
            .agg(F.collect_list(F.struct("first", "count")).alias(cuts)))

@@ -53,7 +53,7 @@ def shuffle_into_shards(records: DataFrame, id_col: str, size: Column, shards: i
     """
     spark = records.sparkSession
     records = records.drop("shard", "slot")
-    bucket, place = unused_names(records, "bucket", "place")
+    bucket, place, start, draw = unused_names(records, "bucket", "place", "start", "draw")
     total = records.select(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"),
                                                    F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,14 +67,14 @@ def shuffle_into_shards(records: DataFrame, id_col: str, size: Column, shards: i
     longest = filled.agg(F.coalesce(F.max("rows"), F.lit(1))).first()[0]
     # An order of 0 .. longest - 1 without the numbers past a bucket's end is a uniform order of that bucket.
     orders = (filled.join(_bucket_orders(buckets, longest, seed, spark), "bucket")
-              .select(F.col("bucket").alias(bucket), F.col("start").alias("_start"),
-                      F.filter("draw", lambda i: i < F.col("rows")).alias("_draw")))
+              .select(F.col("bucket").alias(bucket), F.col("start").alias(start),
+                      F.filter("draw", lambda i: i < F.col("rows")).alias(draw)))
 
     within = Window.partitionBy(bucket).orderBy(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.col(id_col))
     placed = scattered.withColumn(place, F.row_number().over(within))
     # The orders hold a number per record, so they are never broadcast.
     placed = (placed.join(orders.hint("merge"), bucket)
-              .withColumn(place, F.col("_start") + F.element_at("_draw", F.col(place))))
+              .withColumn(place, F.col(start) + F.element_at(draw, F.col(place))))
     rows = max(total["rows"], 1)
     shard = F.expr(f"int(`{place}` * {shards} div {rows})")
     first = F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
