@@ -57,6 +57,9 @@ ORACLE_SQL: dict[str, str] = {
     "top_search_queries": requests.TOP_SEARCH_QUERIES_SQL,
     "request_delivery_report": requests.REQUEST_DELIVERY_REPORT_SQL,
     "answer_search_requests": requests.ANSWER_SEARCH_REQUESTS_SQL,
+    "answer_requests_hybrid": requests.ANSWER_REQUESTS_HYBRID_SQL,
+    "related_searches": requests.RELATED_SEARCHES_SQL,
+    "search_coverage": requests.SEARCH_COVERAGE_SQL,
     "hot_query_cache": requests.HOT_QUERY_CACHE_SQL,
     "ingest_prompt_exports": corpus.INGEST_PROMPT_EXPORTS_SQL,
     "merge_exports_into_corpus": corpus.MERGE_EXPORTS_INTO_CORPUS_SQL,
