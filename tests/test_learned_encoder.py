@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from promptlake.operators import learned_encoder as le
 from promptlake.operators.encoding import embed_text
