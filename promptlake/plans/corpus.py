@@ -9,6 +9,7 @@ from promptlake.operators import profile as pf
 from promptlake.operators import validation as vd
 from promptlake.plans import sql_parts as sp
 from promptlake.operators import inputs as ip
+from promptlake.operators.daily_profile import merge_summaries, store_summaries
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.operators.tags import tag_associations as find_associations
 from promptlake.plans.tables import inputs, latest_prompts, prompts
@@ -74,6 +75,13 @@ def tag_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_associations(latest_prompts(spark, tables_dir).select("tags"))
 
 
+def profile_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of every column, merged from one stored summary per publication day."""
+    path = fresh_dir(spark, "daily_profile")
+    store_summaries(prompts(spark, tables_dir), path)
+    return merge_summaries(spark.read.parquet(path))
+
+
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three records in id order."""
     return pf.head_rows(prompts(spark, tables_dir), 3)
