@@ -12,6 +12,7 @@ from promptlake.operators import inputs as ip
 from promptlake.operators.daily_profile import merge_summaries, store_summaries
 from promptlake.operators.revisions import latest_revisions, merge_revisions
 from promptlake.operators.tags import tag_associations as find_associations
+from promptlake.operators.templates import template_families as find_families
 from promptlake.plans.tables import inputs, latest_prompts, prompts
 from promptlake.runtime import fresh_dir, materialize, read_table, write_and_read
 from promptlake.sources.corpus import METADATA_FIELDS, PROMPT_COLUMNS, PROMPT_FIELDS, SEMANTIC_FIELDS
@@ -75,6 +76,11 @@ def tag_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_associations(latest_prompts(spark, tables_dir).select("tags"))
 
 
+def template_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The template family of every latest record, and what fills its slots."""
+    return find_families(latest_prompts(spark, tables_dir).select("id", "content"))
+
+
 def profile_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile of every column, merged from one stored summary per publication day."""
     path = fresh_dir(spark, "daily_profile")
