@@ -30,7 +30,8 @@ EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|test|fixture|docs?"
 # 16 capitals in a row.
 KEY_CHARACTERS = "A-Za-z0-9+/_-"
 KEY_RUN = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{{16}}|(?:[A-Za-z+/_-]*?[a-z][A-Z]){{2}})[{KEY_CHARACTERS}]{{12,}}"
-KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?s:.*?)-----END [A-Z ]*-----"
+# A block ends at the next five dashes, so a beginning without an end costs no search through the rest of the text.
+KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*-----"
 # A name with a credential word in it and the sign that assigns to it.  The sign is looked for first, as few words have one.
 _SIGN = r"[\"'\])]*+[ \t]*+(?::=|=>|==?|:)"
 _NAME = rf"(?<![\w.-])(?=[\w.-]++{_SIGN})(?=[\w.-]*?(?i:{SECRET_WORDS}))[\w.-]++{_SIGN}"
@@ -42,28 +43,42 @@ ASSIGNED = (ASSIGNMENT + "(?:" + "|".join(rf"(?<={q})[^\n{q}][^\n]*?(?={_UNESCAP
             + rf"|(?<![\"'`])(?![^\w\s]*+{_NAME})\S*[^\s,;.:)\]}}>\"'`])")
 CANDIDATE = f"(?:{ASSIGNED}|{KEY_BLOCK}|{KEY_RUN})"
 CONTEXT_CHARS = 40
-# A letter run is a dictionary word if it stands alone in the texts this often.
+# A letter run is a dictionary word if it stands alone this often in a million words, so the size of the corpus does
+# not matter.  Fewer than DICTIONARY_COUNT cases are too few to tell a rate by.
+DICTIONARY_PER_MILLION = 5
 DICTIONARY_COUNT = 20
+# Lengths that are added up one by one; see _running_sum.
+SUM_BLOCK = 256
 # Labelled findings the forest learns from at most, picked by a hash.
 TRAINING_ROWS = 50_000
 TREES = 40
 DEPTH = 8
 
 
+def _running_sum(values: Column) -> Column:
+    """The running sum of an array of integers, in blocks, as appending copies the array each time."""
+    def within(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda done, x: F.array_append(
+            done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(SUM_BLOCK))
+    blocks = F.transform(starts, lambda start: within(F.slice(values, start + 1, SUM_BLOCK)))
+    ends = within(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0))))
+    return F.flatten(F.zip_with(blocks, ends, lambda block, end: F.transform(
+        block, lambda x: x + end - F.element_at(block, -1))))
+
+
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
     """(id, start, candidate, before, after, path) of every candidate; `start` counts characters from 1."""
     # Each piece runs from the end of the last match to the end of the next one; the last piece is the rest.
     pieces = F.regexp_extract_all(text_or_empty(F.col(text_col)), F.lit(rf"(?s)\G.*?(?:{CANDIDATE}|\z)"), F.lit(0))
-    lengths = F.aggregate(
-        "pieces", F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("ends")),
-        lambda so_far, piece: F.struct((so_far["end"] + F.length(piece)).alias("end"),
-                                       F.array_append(so_far["ends"], so_far["end"] + F.length(piece)).alias("ends")))
     following = F.transform(F.slice("pieces", 2, F.greatest(F.size("pieces"), F.lit(1))),
                             lambda piece: F.substring(piece, 1, CONTEXT_CHARS))
     # Most texts hold no candidate; a plain search passes over them quickly.
     found = (docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), pieces.alias("pieces"))
-             .select("id", "path", F.inline(F.arrays_zip(F.col("pieces").alias("piece"),
-                                                         lengths["ends"].alias("end"), following.alias("after"))))
+             .select("id", "path", F.inline(F.arrays_zip(
+                 F.col("pieces").alias("piece"), _running_sum(F.transform("pieces", F.length)).alias("end"),
+                 following.alias("after"))))
              .withColumn("candidate", F.regexp_replace(F.regexp_extract("piece", rf"{CANDIDATE}\z", 0), rf"\A{ASSIGNMENT}", ""))
              .where("candidate <> ''"))
     size = F.length("candidate")
@@ -72,11 +87,13 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
                         F.coalesce("after", F.lit("")).alias("after"), "path")
 
 
-def count_dictionary(docs: DataFrame, text_col: str, least: int = DICTIONARY_COUNT) -> DataFrame:
-    """(word) of every lower-cased letter run of 3 to 20 letters that the texts hold `least` times or more."""
+def count_dictionary(docs: DataFrame, text_col: str, per_million: float = DICTIONARY_PER_MILLION) -> DataFrame:
+    """(word) of every lower-cased run of 3 to 20 letters that is at least `per_million` in a million of such words."""
     words = F.explode(F.split(F.lower(text_or_empty(F.col(text_col))), r"[^\p{L}\p{N}]+"))
-    return (docs.select(words.alias("word")).where(F.length("word").between(3, 20))
-            .groupBy("word").count().where(F.col("count") >= least).select("word"))
+    counts = write_and_read(docs.select(words.alias("word")).where(F.length("word").between(3, 20))
+                            .groupBy("word").count(), fresh_dir(docs.sparkSession, "word_counts"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= max(DICTIONARY_COUNT, per_million * total / 1e6)).select("word")
 
 
 def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -120,10 +137,17 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, path_col: str, fin
     repeat are scanned and reported each time.  An empty table gives an
     empty result.  Only the named columns are read, so others cannot clash.
     """
-    spark = docs.sparkSession
-    candidates = write_and_read(find_candidates(docs, id_col, text_col, path_col), fresh_dir(spark, "candidates"))
-    described = write_and_read(describe_candidates(candidates, count_dictionary(docs, text_col)),
-                               fresh_dir(spark, "candidate_features"))
+    candidates = write_and_read(find_candidates(docs, id_col, text_col, path_col),
+                                fresh_dir(docs.sparkSession, "candidates"))
+    return judge_candidates(candidates, count_dictionary(docs, text_col), findings, id_col,
+                            training_rows=training_rows, min_probability=min_probability)
+
+
+def judge_candidates(candidates: DataFrame, dictionary: DataFrame, findings: DataFrame, id_col: str, *,
+                     training_rows: int = TRAINING_ROWS, min_probability: float = 0.5) -> DataFrame:
+    """The result of ``scan_secrets`` from stored `candidates`, for callers that label some of them first."""
+    spark = candidates.sparkSession
+    described = write_and_read(describe_candidates(candidates, dictionary), fresh_dir(spark, "candidate_features"))
     labels = findings.select(F.col(id_col).alias("id"), "start", F.col("label").cast("double").alias("label"))
     known = write_and_read(described.join(labels.where("label IN (0, 1)").distinct(), ["id", "start"])
                            .orderBy(F.xxhash64("id", "start"), "id", "start").limit(training_rows),
