@@ -20,7 +20,7 @@ from promptlake.llm.repeated_passages import remove_repeated_passages
 from promptlake.llm.sharding import shuffle_into_shards
 from promptlake.llm.simhash import near_duplicates
 from promptlake.llm.warc import assemble_captures, metadata_field, read_warc_records, write_warc
-from promptlake.runtime import fresh_dir, read_table
+from promptlake.runtime import fresh_dir, read_table, write_and_read
 
 SHARDS = 8
 # Words per training window.
@@ -107,10 +107,14 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's capture as read back from the WARC archives that the pages were written to."""
     path = fresh_dir(spark, "warc")
     write_warc(read_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
-    captures = assemble_captures(read_warc_records(spark, path).drop("payload"))
+    # All three kinds of records are read from one parse of the archives.
+    records = write_and_read(read_warc_records(spark, path).drop("payload"), fresh_dir(spark, "warc_headers"))
+    captures = assemble_captures(records)
     return captures.select(metadata_field("page-id").cast("long").alias("page_id"), "response.payload_bytes",
                            "response.payload_digest", F.col("response.type").alias("record_type"),
-                           metadata_field("refers-to-page-id").cast("long").alias("refers_to"))
+                           metadata_field("refers-to-page-id").cast("long").alias("refers_to"),
+                           F.col("request.target_uri").alias("requested_uri"),
+                           F.regexp_extract("request.headers", r"\A(\S+) ", 1).alias("request_method"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
