@@ -32,6 +32,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 10
 # Text of one shard, except that a document is never divided.
 SHARD_BYTES = 1 << 21
+# Shards that a task holds at once while it writes or reads the index.
+SHARDS_AT_ONCE = 4
 # Phrases sent to the executors at once (80 bytes each), and possible places checked at once in a task.
 PHRASES_PER_BLOCK = 1 << 17
 PLACES_PER_STEP = 1 << 21
@@ -85,7 +87,7 @@ def index_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("shard"), F.col(id_col).alias("id"),
                        text_or_empty(F.col(text_col)).alias("text"))
     schema = INDEX_SCHEMA.format(id=rows.schema["id"].dataType.simpleString())
-    return write_and_read(rows.mapInArrow(build, schema), fresh_dir(spark, "word_index"))
+    return write_and_read(rows.mapInArrow(build, schema), fresh_dir(spark, "word_index"), row_group_rows=SHARDS_AT_ONCE)
 
 
 def _one_list(values: pa.Array) -> pa.Array:

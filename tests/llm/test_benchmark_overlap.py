@@ -79,3 +79,13 @@ def test_word_hashes_of_text_without_words():
 
     hashes, counts = bo.word_hashes(pa.array(["", "...", "A-b"]))
     assert len(hashes) == 2 and np.array_equal(counts, [0, 0, 2])
+
+
+def test_tasks_hold_few_shards_of_the_index_at_once(spark, monkeypatch):
+    import pyarrow.parquet as pq
+
+    monkeypatch.setattr(bo, "SHARD_BYTES", 100)
+    docs = spark.range(0, 60, 1, 1).selectExpr("id", "repeat('some words ', 20) as body")
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in bo.index_words(docs, "id", "body").inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= bo.SHARDS_AT_ONCE
