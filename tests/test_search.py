@@ -141,3 +141,23 @@ def test_chunked_scoring_matches_brute_force(spark, monkeypatch):
     for key, rid, sc in zip(asked["query_id"].take(q).to_pylist(), rec["id"].take(r).to_pylist(), score.tolist()):
         got.setdefault(("g1", key), []).append((rid, sc))
     assert got == {key: hits for key, hits in _brute(records, queries).items() if key[0] == "g1"}
+
+
+def test_sparse_queries_with_few_matches_and_many_ties(spark):
+    rng = np.random.default_rng(2)
+    vectors = (rng.random((3000, 64)) < 0.05) * rng.integers(1, 3, (3000, 64))
+    records = [("g", f"r{i * 7 % 3000:04d}", v.tolist(), None, None) for i, v in enumerate(vectors.astype(float))]
+    asked = np.zeros((30, 64))
+    asked[np.arange(30), np.arange(30)] = 1
+    asked[np.arange(15), 40] = -1
+    queries = [("g", i, v.tolist(), [1, 7, 700][i % 3]) for i, v in enumerate(asked)]
+    rdf = spark.createDataFrame([r[:3] for r in records], "config string, id string, embedding array<float>")
+    qdf = spark.createDataFrame(queries, "config string, query_id bigint, embedding array<float>, k int")
+    assert _as_dict(sr.search_top_k(rdf, qdf, record_block_rows=1600)) == _brute(records, queries)
+
+
+def test_one_row_per_query_until_the_hits_are_listed(spark):
+    _, queries, rdf, qdf = _data(spark)
+    lists = sr.search_lists(rdf, qdf, record_block_rows=50)
+    assert lists.count() == len(queries) - 1
+    assert lists.selectExpr("max(size(hits))").first()[0] == 50
