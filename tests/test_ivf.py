@@ -178,3 +178,12 @@ def test_related_prompts_keep_their_recall_with_many_cells(spark, monkeypatch):
     nearest = np.argsort(-scores, axis=1)[:, :10]
     recall = np.mean([(i, int(j)) in found for i, row in enumerate(nearest) for j in row])
     assert len(found) == 10 * n and recall >= 0.95, recall
+
+
+def test_few_vectors_are_worked_on_at_once():
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pydict({"config": ["c"] * 5000, "id": [str(i) for i in range(5000)],
+                                        "embedding": [[float(i), 1.0] for i in range(5000)]})
+    parts = list(ivf._unit_kernel("config")(iter([batch])))
+    assert sum(p.num_rows for p in parts) == 5000 and max(p.num_rows for p in parts) <= ivf.VECTORS_AT_ONCE
