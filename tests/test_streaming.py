@@ -110,3 +110,14 @@ def test_stream_reads_a_table_of_many_files(spark, tables):
     log.repartition(4, "session_id").write.parquet(f"{folder}/search_requests.parquet")
     kept = spark.read.parquet(f"{folder}/search_requests.parquet").select("request_id").distinct().count()
     assert streams.stream_daily_query_counts(spark, folder).agg(F.sum("requests")).first()[0] == kept
+
+
+def test_small_files_share_a_batch_and_state_lies_on_disk(spark, tables):
+    root = f"{work_root(spark)}/stream-test/{uuid.uuid4().hex}"
+    log = read_table(spark, tables, "search_requests").select(*rq.LOG_COLUMNS).limit(60)
+    log.repartition(5).write.parquet(f"{root}/in")
+    stream = sq.read_request_stream(spark, f"{root}/in", log.schema, bytes_per_batch=1 << 30)
+    sq.daily_counts_stream(stream, f"{root}/updates", f"{root}/ck", state_partitions=2).awaitTermination()
+    assert spark.read.parquet(f"{root}/updates").select("batch_id").distinct().count() == 1
+    assert any("RocksDBStateStoreProvider" in r.value for r in spark.read.text(f"{root}/ck/offsets/0").collect())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
