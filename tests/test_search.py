@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promptlake.functions.hashing import hash_embedding, token_codes
 from promptlake.operators import search as sr
 
 
@@ -161,3 +162,41 @@ def test_one_row_per_query_until_the_hits_are_listed(spark):
     lists = sr.search_lists(rdf, qdf, record_block_rows=50)
     assert lists.count() == len(queries) - 1
     assert lists.selectExpr("max(size(hits))").first()[0] == 50
+
+
+def test_hashed_queries_are_found_by_their_codes(spark):
+    rng = np.random.default_rng(4)
+    words = np.array(["red", "green", "blue", "tall", "short", "old", "new", "warm", "cold", "soft"])
+    # Made-up texts; some queries repeat a word more often than whole numbers of 16 bits allow.
+    texts = [("g", f"r{i:04d}", " ".join(rng.choice(words, rng.integers(1, 30)))) for i in range(1500)]
+    asked = [("g", i, " ".join(rng.choice(words, rng.integers(1, 4)))) for i in range(30)] + [("g", 30, "red " * 50), ("g", 31, "?")]
+    records = spark.createDataFrame(texts, "config string, id string, text string").select(
+        "config", "id", hash_embedding("text").alias("embedding"))
+    queries = spark.createDataFrame(asked, "config string, query_id bigint, text string").withColumn("k", F.lit(20))
+    by_codes = _as_dict(sr.search_top_k(records, queries.withColumn("codes", token_codes("text")).drop("text")))
+    vectors = queries.select("config", "query_id", hash_embedding("text").alias("embedding"), "k")
+    assert by_codes == _brute([(*r, None, None) for r in records.collect()], vectors.collect())
+    assert ("g", 31) not in by_codes
+
+
+def test_probed_cells_do_not_multiply_queries(spark):
+    rng = np.random.default_rng(6)
+    records = spark.createDataFrame([("g", f"r{i:03d}", i % 20, rng.normal(size=4).tolist()) for i in range(400)],
+                                    "config string, id string, cell bigint, embedding array<double>")
+    queries = spark.createDataFrame([("g", i, rng.normal(size=4).tolist(), 5, list(range(i % 3, 20, 3))) for i in range(30)],
+                                    "config string, query_id bigint, embedding array<double>, k int, probe_cells array<bigint>")
+
+    def watched(recs, qs):
+        q, r, score = sr._block_top_k(recs, qs)
+        return q, r, score + 10 * len(np.unique(recs["cell"].to_numpy()))
+
+    # The score tells how many cells came with a query: all of them at once.
+    lists = sr.search_lists(records, queries, with_cells=True, block_top_k=watched)
+    met = [-h.below for r in lists.collect() for h in r.hits]
+    assert len(met) == 150 and min(met) > 198
+    cells, wanted = {r.id: r.cell for r in records.collect()}, {r.query_id: r for r in queries.collect()}
+    got = _as_dict(sr.search_top_k(records, queries, with_cells=True))
+    rows = [(*r, None, None) for r in records.select("config", "id", "embedding").collect()]
+    for (_, key), hits in got.items():
+        q = wanted[key]
+        assert hits == _brute([r for r in rows if cells[r[1]] in q.probe_cells], [("g", key, q.embedding, 5)])["g", key]
