@@ -38,6 +38,24 @@ def test_varied_lists_equal_brute_force(spark, candidates, n):
     assert found == {i: brute_force(ids, x.astype(float), v.astype(float), 10) for i, v in enumerate(q)}
 
 
+def test_many_copies_do_not_bring_more_candidates(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    x = np.repeat(draw.normal(size=(6, 8)), 60, axis=0).astype(np.float32)
+    ids = [f"r{i:03d}" for i in range(len(x))]
+    records = spark.createDataFrame([("g", i, v.tolist()) for i, v in zip(ids, x)], "config string, id string, embedding array<float>")
+    queries = spark.createDataFrame([("g", 0, x[0].tolist())], "config string, query_id long, embedding array<float>")
+    asked, search = [], rr.search_top_k
+
+    def counted(records, queries, **options):
+        asked.append(queries.agg(F.max("k")).first()[0])
+        return search(records, queries, **options)
+
+    monkeypatch.setattr(rr, "search_top_k", counted)
+    found = [(r.id, r.value) for r in rr.varied_top_k(records, queries, 10, 10).orderBy("rank").collect()]
+    assert found == brute_force(ids, x.astype(float), x[0].astype(float), 10)
+    assert len(asked) > 1 and max(asked) <= 20
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Hits whose grade follows their likes, not their similarity."""
