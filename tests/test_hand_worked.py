@@ -80,6 +80,27 @@ def test_requests_answered_from_chosen_cells(spark):
     assert rq.answer_recall(odd, exact.limit(0)) == 1.0
 
 
+def _fruit(spark):
+    """Four documents in each configuration, and six requests in two wordings."""
+    texts = ["red apple", "red pear", "red plum", "red fig"]
+    docs = spark.createDataFrame([(c, f"d{i}", t, "fruit", ["x"]) for c in ("config_a", "config_b") for i, t in enumerate(texts)],
+                                 "config string, id string, text string, category string, tags array<string>")
+    log = spark.createDataFrame([(i, 1, DAY1, DAY1, "Red  pear", "config_a" if i % 2 else "config_b", i, None, None)
+                                 for i in range(6)],
+                                "request_id long, session_id long, issued_at timestamp, received_at timestamp, "
+                                "query_text string, config string, top_k int, filter_category string, filter_tag string")
+    return log, docs.withColumn("embedding", hash_embedding("text")).drop("text")
+
+
+def test_equal_wordings_are_normalised_once(spark, monkeypatch):
+    log, docs = _fruit(spark)
+    normalise, seen = rq.search_keys, []
+    monkeypatch.setattr(rq, "search_keys", lambda asked, *key: seen.append(asked.count()) or normalise(asked, *key))
+    answers = rq.answer(log, docs).groupBy("request_id").agg(F.count("id"), F.min_by("id", "rank")).collect()
+    assert sorted(map(tuple, answers)) == [(i, min(i, 4), "d1") for i in range(1, 6)]
+    assert seen == [2]
+
+
 def test_vector_health(spark):
     nan = float("nan")
     rows = [("a", [3.0, 4.0], DAY1), ("a", [3.0, 4.0], DAY1), ("a", [6.0, 8.0], DAY2), ("b", None, DAY1),
