@@ -101,6 +101,12 @@ def test_equal_wordings_are_normalised_once(spark, monkeypatch):
     assert seen == [2]
 
 
+def test_answers_carry_the_configuration_asked(spark):
+    log, docs = _fruit(spark)
+    answers = rq.answer(log, docs, with_config=True).select("request_id", "config").distinct().collect()
+    assert sorted(map(tuple, answers)) == [(i, "config_a" if i % 2 else "config_b") for i in range(1, 6)]
+
+
 def test_vector_health(spark):
     nan = float("nan")
     rows = [("a", [3.0, 4.0], DAY1), ("a", [3.0, 4.0], DAY1), ("a", [6.0, 8.0], DAY2), ("b", None, DAY1),
