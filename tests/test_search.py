@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +202,22 @@ def test_probed_cells_do_not_multiply_queries(spark):
     for (_, key), hits in got.items():
         q = wanted[key]
         assert hits == _brute([r for r in rows if cells[r[1]] in q.probe_cells], [("g", key, q.embedding, 5)])["g", key]
+
+
+def test_memory_stays_bounded_where_all_records_score_alike():
+    # Made-up vectors: every record ties for every query, so none can be ruled out before the exact scores.
+    draw = np.random.default_rng(3)
+    n, n_queries, dim, k = 16_384, 120, 384, 10
+    vectors = np.zeros((n_queries, dim), np.float32)
+    for v in vectors:
+        v[draw.choice(dim, 24, replace=False)] = draw.uniform(0.5, 1, 24)
+    records = pa.table({"id": [f"r{i:05d}" for i in range(n)], "embedding": [np.ones(dim, np.float32)] * n})
+    queries = pa.table({"embedding": list(vectors), "k": [k] * n_queries})
+    tracemalloc.start()
+    q, r, score = sr._block_top_k(records, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    assert np.array_equal(q, np.repeat(np.arange(n_queries), k)) and np.array_equal(r, np.tile(np.arange(k), n_queries))
+    cosine = vectors.sum(axis=1, dtype=float) / np.linalg.norm(vectors.astype(float), axis=1) / np.sqrt(dim)
+    assert np.allclose(score, np.repeat(cosine, k), atol=1e-6)
