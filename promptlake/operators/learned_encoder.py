@@ -116,34 +116,52 @@ def _vector_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel()))
 
 
-def _gram_product(codes: DataFrame, model: WordModel) -> np.ndarray:
-    """The matrix of all texts, transposed, times itself, times the model's vectors."""
+# Adds to a sum what a run of texts contributes: their projections, and their matrix entries (text, column, weight).
+AddTexts = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], None]
+
+
+def _sum_over_texts(codes: DataFrame, model: WordModel, n_rows: int, add_texts: AddTexts) -> np.ndarray:
+    """A matrix of `n_rows` that every task adds up over its texts, projected on the model's vectors, and Spark over tasks."""
     shared = codes.sparkSession.sparkContext.broadcast(model.arrays())
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = WordModel(*shared.value)
-        total = np.zeros_like(model.vectors)
-        used = np.zeros(len(total), bool)
+        total = np.zeros((n_rows, model.vectors.shape[1]))
         for batch in batches:
             for part, row, column, weight in model.rows(*_flat(batch["codes"])):
                 projected = np.zeros((part.stop - part.start, total.shape[1]))
                 _sum_rows(projected, row, model.vectors[column] * weight[:, None])
-                order = np.argsort(column, kind="stable")
-                _sum_rows(total, column[order], projected[row[order]] * weight[order, None])
-                used[column] = True
-        found = np.flatnonzero(used)
+                add_texts(total, projected, row, column, weight)
+        found = np.flatnonzero(total.any(axis=1))
         for start in range(0, len(found), 1000):
             some = found[start:start + 1000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), _vector_rows(total[some])], names=["col", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(some), _vector_rows(total[some])], names=["nth", "part"])
 
-    sums = (codes.mapInArrow(multiply, "col long, part array<double>").groupBy("col")
+    sums = (codes.mapInArrow(add_up, "nth long, part array<double>").groupBy("nth")
             .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total"))).toArrow()
-    out = np.zeros_like(model.vectors)
+    out = np.zeros((n_rows, model.vectors.shape[1]))
     if sums.num_rows:
-        out[sums["col"].to_numpy()] = pc.list_flatten(sums["total"]).to_numpy().reshape(sums.num_rows, -1)
+        out[sums["nth"].to_numpy()] = pc.list_flatten(sums["total"]).to_numpy().reshape(sums.num_rows, -1)
     return out
 
 
+def _gram_product(codes: DataFrame, model: WordModel) -> np.ndarray:
+    """The matrix of all texts, transposed, times itself, times the model's vectors."""
+    def add_texts(total, projected, row, column, weight):
+        order = np.argsort(column, kind="stable")
+        _sum_rows(total, column[order], projected[row[order]] * weight[order, None])
+
+    return _sum_over_texts(codes, model, len(model.vectors), add_texts)
+
+
+def _projected_gram(codes: DataFrame, model: WordModel) -> np.ndarray:
+    """The model's vectors, transposed, times their ``_gram_product``: a row per direction instead of one per column."""
+    def add_texts(total, projected, row, column, weight):
+        total += projected.T @ projected
+
+    return _sum_over_texts(codes, model, model.vectors.shape[1], add_texts)
+
+
 def learn_encoder(texts: DataFrame, text_col: str, dim: int = LEARNED_DIM) -> WordModel:
     """The word model of a corpus.  The same texts give the same model, up to rounding; no texts give zero vectors."""
     codes = write_and_read(texts.select(word_codes(text_col).alias("codes")), fresh_dir(texts.sparkSession, "word_codes"))
@@ -168,7 +186,7 @@ def learn_encoder(texts: DataFrame, text_col: str, dim: int = LEARNED_DIM) -> Wo
     for _ in range(ROUNDS):
         model.vectors = np.linalg.qr(_gram_product(codes, model))[0]
     # The best directions within the subspace found, strongest first.
-    strength, turn = np.linalg.eigh(model.vectors.T @ _gram_product(codes, model))
+    strength, turn = np.linalg.eigh(_projected_gram(codes, model))
     order = np.argsort(-strength)[:dim]
     strength = np.maximum(strength[order], 0) / max(strength.max(), 1e-9)
     scale = np.sqrt(1 + COMPANY_WEIGHT * strength ** COMPANY_POWER) * (strength > 1e-9)

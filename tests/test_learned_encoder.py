@@ -73,3 +73,15 @@ def test_corpus_without_words(spark):
     texts = spark.createDataFrame([("",), (None,)], "text string")
     for corpus in (texts, texts.limit(0)):
         assert np.isfinite(encode(spark, le.learn_encoder(corpus, "text", 4), "word", "")).all()
+
+
+def test_only_the_rounds_bring_a_vector_per_column_to_the_driver(spark, corpus, monkeypatch):
+    # Made-up words, one of its own per text, so that most columns are used.
+    texts = corpus.selectExpr("concat(text, ' word', monotonically_increasing_id()) AS text")
+    collected = []
+    to_arrow = type(texts).toArrow
+    monkeypatch.setattr(type(texts), "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    model = le.learn_encoder(texts, "text", 4)
+    directions = 4 + le.SPARE_DIRECTIONS
+    assert sum(t.num_rows for t in collected) <= le.ROUNDS * len(model.weights) + directions
+    assert sum(t.num_rows > directions for t in collected) == le.ROUNDS
